@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from effectlab.functions.metrics import report_round, rmse
+from effectlab.operators import audit, changes, histogram, profile, summaries, versions
 from effectlab.operators.effects import Term
 from effectlab.plans import presets as P
 from effectlab.plans.study import FatalityStudy
+from effectlab.sources.tables import read_table
 
 
 def steps_to_rows(steps: list[tuple[str, str]]):
@@ -148,3 +150,187 @@ def penalty_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
 def best_penalty(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sweep's penalty with the lowest test RMSE (chosen before rounding)."""
     return rounded(FatalityStudy(spark, source_dir).best())
+
+
+# -- profiling of the train rows ----------------------------------------------------------
+
+def _train(spark: SparkSession, source_dir: str) -> DataFrame:
+    return FatalityStudy(spark, source_dir).train()
+
+
+def table_shape(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of the train rows and the ten analysis columns."""
+    return profile.table_shape(_train(spark, source_dir), len(P.MODEL_COLUMNS))
+
+
+def fatality_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of train rows per fatalities value."""
+    return profile.frequency_table(_train(spark, source_dir), P.TARGET)
+
+
+def event_type_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events per cleaned event type, before the outlier cut."""
+    return profile.frequency_table(FatalityStudy(spark, source_dir).complete_rows(), "event_type")
+
+
+def distinct_level_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact number of levels of country, location, actor1 and actor2 in train."""
+    return profile.distinct_counts(_train(spark, source_dir), ["country", "location", "actor1", "actor2"])
+
+
+def country_event_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Countries by number of train events, largest first, ties by name."""
+    return profile.rank_by_count(_train(spark, source_dir), "country")
+
+
+def group_fatality_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw mean fatalities and event count per level of each model key, over train."""
+    return rounded(profile.group_stats(_train(spark, source_dir), P.KEYS, P.TARGET))
+
+
+def min_count_gate(spark: SparkSession, source_dir: str, min_rows: int = 100) -> DataFrame:
+    """Mean train fatalities per event type with at least `min_rows` train events."""
+    return rounded(profile.min_count_gate(_train(spark, source_dir), "event_type", P.TARGET, min_rows))
+
+
+def min_count_gate_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All event-type means if there are at least 100 event types, otherwise none."""
+    return rounded(profile.min_level_gate(_train(spark, source_dir), "event_type", P.TARGET, 100))
+
+
+def fatality_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Round-number histograms of fatalities before and after the outlier cut."""
+    study = FatalityStudy(spark, source_dir)
+    before = histogram.auto_histogram(study.complete_rows(), P.TARGET)
+    after = histogram.auto_histogram(study.model_table(), P.TARGET)
+    return rounded(before.select(F.lit("before_cut").alias("stage"), "*").unionByName(
+        after.select(F.lit("after_cut").alias("stage"), "*")))
+
+
+def effect_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Histograms of fitted effects (10 bins) and raw group means (30 bins)."""
+    study = FatalityStudy(spark, source_dir)
+    a = study.ladder_a("train").effect_table()
+    b = study.ladder_b("train").effect_table()
+    means = profile.group_stats(study.train(), ["location", "actor1", "actor2"], P.TARGET)
+    series = [
+        ("country_effect", a.filter(F.col("term") == "country"), "effect", 10),
+        ("location_mean", means.filter(F.col("term") == "location"), f"mean_{P.TARGET}", 30),
+        ("actor1_mean", means.filter(F.col("term") == "actor1"), f"mean_{P.TARGET}", 30),
+        ("actor2_mean", means.filter(F.col("term") == "actor2"), f"mean_{P.TARGET}", 30),
+        ("shrunk_country_effect", b.filter(F.col("term") == "country"), "effect", 10),
+    ]
+    parts = [histogram.fixed_histogram(df, col, bins).select(F.lit(name).alias("series"), "*")
+             for name, df, col, bins in series]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return rounded(out)
+
+
+def profile_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole exploration step in one long table (section, item, n, value): shape,
+    fatality frequencies, level counts, country ranking and the fatality histograms."""
+    study = FatalityStudy(spark, source_dir)
+    train = study.train()
+    schema_cols = ["section", "item", "n", "value"]
+    parts = [
+        profile.table_shape(train, len(P.MODEL_COLUMNS)).select(
+            F.lit("shape").alias("section"), F.lit("rows").alias("item"),
+            F.col("n_rows").alias("n"), F.col("n_columns").cast("double").alias("value")),
+        profile.frequency_table(train, P.TARGET).select(
+            F.lit("fatality_frequency").alias("section"), F.col(P.TARGET).cast("string").alias("item"),
+            "n", F.lit(None).cast("double").alias("value")),
+        profile.frequency_table(study.complete_rows(), "event_type").select(
+            F.lit("event_type_frequency").alias("section"), F.col("event_type").alias("item"), "n",
+            F.lit(None).cast("double").alias("value")),
+        profile.distinct_counts(train, ["country", "location", "actor1", "actor2"]).select(
+            F.lit("distinct_levels").alias("section"), F.col("term").alias("item"),
+            F.col("n_levels").alias("n"), F.lit(None).cast("double").alias("value")),
+        profile.rank_by_count(train, "country").select(
+            F.lit("country_ranking").alias("section"), F.col("country").alias("item"), "n",
+            F.col("rank").cast("double").alias("value")),
+    ]
+    hist = fatality_histogram(spark, source_dir).select(
+        F.concat(F.lit("histogram_"), F.col("stage")).alias("section"),
+        F.format_string("(%s, %s]", F.col("lo"), F.col("hi")).alias("item"), "n",
+        F.col("bin").cast("double").alias("value"))
+    out = hist
+    for p in parts:
+        out = p.select(*schema_cols).unionByName(out)
+    return out
+
+
+# -- summaries of current events ----------------------------------------------------------
+
+def country_year_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and fatalities per country and year over current events."""
+    cur = FatalityStudy(spark, source_dir).current().filter(F.col("year").isNotNull())
+    return rounded(summaries.fatality_totals(cur, ["country", "year"]))
+
+
+def region_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and fatalities per continent and region, current events joined to the
+    country list on gwno (unmatched codes under a null region)."""
+    cur = FatalityStudy(spark, source_dir).current()
+    countries = read_table(spark, source_dir, P.COUNTRIES).select("gwno", "region", "continent")
+    return rounded(summaries.region_totals(cur, countries))
+
+
+def actor_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and fatalities by the actor-type codes of the main actor and counterpart."""
+    cur = FatalityStudy(spark, source_dir).current()
+    types = read_table(spark, source_dir, P.ACTOR_TYPES)
+    return rounded(summaries.actor_type_totals(cur, types))
+
+
+def top_deadly_locations(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k places with the most reported fatalities in each country."""
+    return summaries.top_locations(FatalityStudy(spark, source_dir).current(), k)
+
+
+def country_reference_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current events whose country code is unknown or whose name disagrees with the list."""
+    cur = FatalityStudy(spark, source_dir).current()
+    countries = read_table(spark, source_dir, P.COUNTRIES).select("gwno", "country")
+    return summaries.reference_check(cur, countries)
+
+
+# -- audits -------------------------------------------------------------------------------
+
+def column_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null and blank counts of every conflict_events column, over all stored rows."""
+    return profile.column_completeness(read_table(spark, source_dir, P.EVENTS))
+
+
+def validate_event_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which of the analysis's field rules each stored version breaks."""
+    return audit.rule_violations(read_table(spark, source_dir, P.EVENTS))
+
+
+def event_type_label_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw event-type spelling among current events, its cleaned label and count."""
+    return audit.label_audit(FatalityStudy(spark, source_dir).current(), "event_type")
+
+
+def location_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place names within a country written several ways (padding, case, composition)."""
+    return audit.spelling_variants(FatalityStudy(spark, source_dir).current(), "country", "location")
+
+
+def duplicate_version_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events delivered more than once, with how their versions differ."""
+    return versions.duplicate_report(FatalityStudy(spark, source_dir).versions(), P.ID)
+
+
+def apply_event_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current events with the corrections feed merged in: later updates field by field,
+    deleted events removed; stale, repeated and orphan changes skipped."""
+    return FatalityStudy(spark, source_dir, with_changes=True).changed()
+
+
+def change_feed_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every correction accounted for by kind: applied, stale, orphan or re-delivered."""
+    study = FatalityStudy(spark, source_dir)
+    feed = read_table(spark, source_dir, P.CHANGES)
+    return changes.change_summary(changes.classify_changes(study.current(), feed))
