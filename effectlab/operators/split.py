@@ -65,30 +65,38 @@ def _holdout_count(n, fraction: str | float | Fraction):
 
 
 def stratified_holdout(df: DataFrame, id_col: str, target: str, *, fraction: str | float = "0.1",
-                       seed: int = 1, breaks: list[float] | None = None,
-                       bucket_digits: int = 4) -> DataFrame:
-    """All columns of `df` plus ``stratum`` (0-based) and ``is_test``."""
+                       seed: int | str = 1, breaks: list[float] | None = None,
+                       bucket_digits: int = 4, by: tuple[str, ...] = ()) -> DataFrame:
+    """All columns of `df` plus ``stratum`` (0-based) and ``is_test``.
+
+    seed may name a column instead of giving a number, to draw several splits in one pass
+    over rows repeated per seed; `by` then lists the columns (such as that seed column)
+    that separate the draws.
+    """
     if breaks is None:
         breaks = quantile_breaks(df, target)
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
+    prefix = F.lit(f"{seed}:") if isinstance(seed, int) else F.concat(F.col(seed).cast("string"), F.lit(":"))
+    digest = F.md5(F.concat(prefix, F.col(id_col).cast("string")))
     scored = df.select("*", stratum_of(F.col(target), breaks).alias("stratum"),
                        digest.alias("_digest")).withColumn(
         "_bucket", F.substring("_digest", 1, bucket_digits))
-    hist = scored.groupBy("stratum", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("stratum").orderBy("_bucket").rowsBetween(
+    strata = [*by, "stratum"]
+    hist = scored.groupBy(*strata, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*strata).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     hist = (hist.withColumn("_cum", F.sum("_c").over(w))
-                .withColumn("_n", F.sum("_c").over(Window.partitionBy("stratum")))
+                .withColumn("_n", F.sum("_c").over(Window.partitionBy(*strata)))
                 .withColumn("_k", _holdout_count("_n", fraction)))
-    # At most one edge bucket per stratum, and there are at most len(breaks) - 1 strata.
+    # At most one edge bucket per stratum, and there are at most len(breaks) - 1 strata per
+    # draw, so the edge table is as small as the number of draws times four.
     edges = hist.filter((F.col("_cum") - F.col("_c") < F.col("_k")) & (F.col("_cum") >= F.col("_k"))) \
-        .select("stratum", F.col("_bucket").alias("_edge"),
+        .select(*strata, F.col("_bucket").alias("_edge"),
                 (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_need"))
-    classified = scored.join(F.broadcast(edges), "stratum", "left")
+    classified = scored.join(F.broadcast(edges), strata, "left")
     out_cols = [c for c in df.columns] + ["stratum"]
     clear = classified.filter(F.col("_edge").isNull() | (F.col("_bucket") != F.col("_edge"))) \
         .select(*out_cols, F.coalesce(F.col("_bucket") < F.col("_edge"), F.lit(False)).alias("is_test"))
-    rank = F.row_number().over(Window.partitionBy("stratum").orderBy("_digest", id_col))
+    rank = F.row_number().over(Window.partitionBy(*strata).orderBy("_digest", id_col))
     edge = classified.filter(F.col("_bucket") == F.col("_edge")) \
         .select(*out_cols, (rank <= F.col("_need")).alias("is_test"))
     return clear.unionByName(edge)

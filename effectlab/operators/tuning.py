@@ -76,3 +76,43 @@ def penalty_sweep(spark: SparkSession, fit_rows: DataFrame, valid_rows: DataFram
 def best_penalty(curve: DataFrame, value: str = "rmse", penalty: str = "penalty") -> DataFrame:
     """The row with the smallest non-null `value`; the smaller penalty wins a tie. No row if none."""
     return curve.filter(F.col(value).isNotNull()).orderBy(value, penalty).limit(1)
+
+
+def fold_of(id_col: str, k: int = 5, salt: str = "fold"):
+    """Fold of a row: the first 8 hex digits of md5("<salt>:<id>") as an unsigned number, mod k."""
+    digest = F.md5(F.concat(F.lit(f"{salt}:"), F.col(id_col).cast("string")))
+    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % F.lit(k)).cast("int")
+
+
+def kfold_penalty_curve(spark: SparkSession, rows: DataFrame, key: str, target: str, id_col: str,
+                        grid: list[float], k: int = 5) -> DataFrame:
+    """(penalty, cv_rmse): k-fold cross-validated RMSE of mean + shrunk effect of `key`.
+
+    For fold f the model is fitted on the rows outside f (their own mean) and scores the rows
+    of f; cv_rmse pools the squared errors of all rows. Everything follows from per
+    (fold, level) counts and sums: rows outside f are the level's totals minus fold f's.
+    """
+    y = F.col(target).cast("double")
+    per = rows.select(key, y.alias("_y"), fold_of(id_col, k).alias("fold")).groupBy("fold", key).agg(
+        F.count(F.lit(1)).alias("m"), F.sum("_y").alias("sy"), F.sum(F.col("_y") * F.col("_y")).alias("sy2"))
+    level = per.groupBy(key).agg(F.sum("m").alias("n_all"), F.sum("sy").alias("sy_all")) \
+        .withColumnRenamed(key, "_lvl")
+    folds = per.groupBy("fold").agg(F.sum("m").alias("n_f"), F.sum("sy").alias("sy_f"))
+    totals = folds.agg(F.sum("n_f").alias("n"), F.sum("sy_f").alias("sy")).first()
+    if totals is None or not totals.n:
+        return spark.createDataFrame([(float(x), None) for x in grid], "penalty double, cv_rmse double")
+    # One row per fold, at most k rows.
+    folds = folds.select("fold", ((F.lit(float(totals.sy)) - F.col("sy_f")) /
+                                  (F.lit(int(totals.n)) - F.col("n_f"))).alias("mu_f"))
+    j = per.join(level, per[key].eqNullSafe(level["_lvl"]), "left").join(F.broadcast(folds), "fold")
+    out_n = F.col("n_all") - F.col("m")
+    s = (F.col("sy_all") - F.col("sy")) - F.col("mu_f") * out_n
+    g = j.select("m", "sy", "sy2", "mu_f", out_n.alias("out_n"), s.alias("s"),
+                 F.explode(F.array(*[F.lit(float(x)) for x in grid])).alias("penalty"))
+    b = F.when(F.col("out_n") > 0, F.col("s") / (F.col("out_n") + F.col("penalty"))).otherwise(F.lit(0.0))
+    a = F.col("mu_f") + b
+    sse = F.col("sy2") - F.lit(2.0) * a * F.col("sy") + F.col("m") * a * a
+    curve = g.groupBy("penalty").agg(F.sum(sse).alias("_sse")).select(
+        "penalty", F.sqrt(F.greatest(F.col("_sse"), F.lit(0.0)) / F.lit(int(totals.n))).alias("cv_rmse"))
+    axis = spark.createDataFrame([(float(x),) for x in grid], "penalty double")
+    return axis.join(F.broadcast(curve), "penalty", "left").select("penalty", "cv_rmse")

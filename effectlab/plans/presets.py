@@ -78,3 +78,13 @@ def step_labels(penalty: float) -> list[str]:
 
 
 __all__ = ["HOLDOUT", "TRAIN"]
+
+
+#: Types of export file columns by header name; every other column is text.
+EXPORT_TYPES = {"EVENT_ID": "bigint", "FATALITIES": "int", "YEAR": "int", "TIME_PRECISION": "int",
+                "GEO_PRECISION": "int", "GWNO": "int", "INTER1": "int", "INTER2": "int",
+                "INTERACTION": "int"}
+
+#: Columns read from export files, in output order, with their types.
+EXPORT_COLUMNS = {c.upper(): EXPORT_TYPES.get(c.upper(), "string") for c in EVENT_COLUMNS
+                  if c != RECORDED}

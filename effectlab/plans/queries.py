@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from effectlab.functions.metrics import report_round, rmse
-from effectlab.operators import audit, changes, histogram, profile, summaries, versions
+from effectlab.operators import audit, changes, histogram, profile, split, summaries, tuning, versions
+from effectlab.operators.joins import lookup_join
 from effectlab.operators.effects import Term
 from effectlab.plans import presets as P
 from effectlab.plans.study import FatalityStudy
-from effectlab.sources.tables import read_table
+from effectlab.functions.parse import parse_coordinate, parse_decimal
+from effectlab.functions.text import blank_to_null, normalize_labels
+from effectlab.sources import csv_lines
+from effectlab.sources.tables import read_table, table_path
+from effectlab.store import TableStore
 
 
 def steps_to_rows(steps: list[tuple[str, str]]):
@@ -334,3 +339,240 @@ def change_feed_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     study = FatalityStudy(spark, source_dir)
     feed = read_table(spark, source_dir, P.CHANGES)
     return changes.change_summary(changes.classify_changes(study.current(), feed))
+
+
+# -- export files -------------------------------------------------------------------------
+
+def _exports(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parsed export rows and quarantined lines, both written."""
+    lines_path = table_path(source_dir, P.EXPORTS)
+    store = TableStore.for_inputs(spark, "exports", [lines_path])
+    lines = read_table(spark, source_dir, P.EXPORTS)
+    parsed = {}
+
+    def parse():
+        if not parsed:
+            parsed["rows"], parsed["quarantine"] = csv_lines.parse_lines(lines, P.EXPORT_COLUMNS)
+        return parsed
+    rows = store.table("export_rows", lambda: parse()["rows"])
+    quarantine = store.table("export_quarantine", lambda: parse()["quarantine"])
+    return rows, quarantine
+
+
+def load_event_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed event rows from the raw CSV export lines, columns matched by header name;
+    unreadable lines go to a quarantine table with their reason."""
+    return _exports(spark, source_dir)[0]
+
+
+def export_quarantine_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per export file, parsed rows and quarantined lines by reason."""
+    rows, quarantine = _exports(spark, source_dir)
+    return rows.select("file_id", F.lit("parsed").alias("reason")).unionByName(
+        quarantine.select("file_id", "reason")).groupBy("file_id", "reason").agg(
+        F.count(F.lit(1)).alias("n_lines"))
+
+
+def score_exported_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every parsed export row scored with the saved train-fitted five-key model; a null or
+    unseen level contributes 0."""
+    rows, _ = _exports(spark, source_dir)
+    study = FatalityStudy(spark, source_dir)
+    model = study.ladder_a("train")
+    keys = [blank_to_null(k).alias(k) if k != "event_type" else
+            normalize_labels(blank_to_null(k)).alias(k) for k in P.KEYS]
+    ready = rows.select("file_id", "line_no", P.ID, *keys)
+    return rounded(study.store.table("scored_exports", lambda: model.transform(ready).select(
+        "file_id", "line_no", P.ID, "pred")))
+
+
+# -- coordinates --------------------------------------------------------------------------
+
+def parse_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coordinates of every current event as numbers; text that is not made only of digits
+    and one dot (so also any negative value) becomes null, the row stays."""
+    cur = FatalityStudy(spark, source_dir).current()
+    return cur.select(P.ID, parse_decimal("latitude").alias("latitude_deg"),
+                      parse_decimal("longitude").alias("longitude_deg"))
+
+
+def parse_coordinates_signed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coordinates accepting a leading minus sign, after trimming, within range."""
+    cur = FatalityStudy(spark, source_dir).current()
+    return cur.select(P.ID, parse_coordinate("latitude", 90.0).alias("latitude_deg"),
+                      parse_coordinate("longitude", 180.0).alias("longitude_deg"))
+
+
+# -- model diagnostics --------------------------------------------------------------------
+
+def residuals_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error of the full train-fitted model per country on the test rows."""
+    study = FatalityStudy(spark, source_dir)
+    scored = study.ladder_a("train").transform(study.test().select(P.ID, *P.KEYS, P.TARGET))
+    resid = F.col(P.TARGET).cast("double") - F.col("pred")
+    return rounded(scored.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n_test"), F.avg(resid).alias("mean_residual"),
+        F.sqrt(F.avg(resid * resid)).alias("rmse")))
+
+
+def country_effect_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per train country: raw mean, residual effect and shrunk effect, with the train count."""
+    study = FatalityStudy(spark, source_dir)
+    mu, pen = study.mu, study.best_penalty
+    y = F.col(P.TARGET).cast("double")
+    return rounded(study.train().groupBy("country").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(y).alias("raw_mean"),
+        F.avg(y - F.lit(mu)).alias("effect"),
+        (F.sum(y - F.lit(mu)) / (F.count(F.lit(1)) + F.lit(pen))).alias("shrunk_effect")))
+
+
+def unseen_level_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per model key: test levels, those without train rows, and test rows at them."""
+    study = FatalityStudy(spark, source_dir)
+    test_levels = profile.long_levels(study.test(), P.KEYS).groupBy("term", "level").agg(
+        F.count(F.lit(1)).alias("rows"))
+    train_levels = profile.long_levels(study.train(), P.KEYS).distinct() \
+        .select(F.col("term").alias("_t"), F.col("level").alias("_l"), F.lit(True).alias("_seen"))
+    joined = test_levels.join(train_levels, (F.col("term") == F.col("_t")) &
+                              F.col("level").eqNullSafe(F.col("_l")), "left")
+    unseen = F.col("_seen").isNull()
+    return joined.groupBy("term").agg(
+        F.count(F.lit(1)).alias("test_levels"), F.count_if(unseen).alias("unseen_levels"),
+        F.coalesce(F.sum(F.when(unseen, F.col("rows"))), F.lit(0)).cast("bigint").alias("unseen_rows"))
+
+
+def split_balance_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per stratum: rows, test and train counts, and the fatality range."""
+    rows = FatalityStudy(spark, source_dir).split_rows()
+    return rows.groupBy("stratum").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("is_test")).alias("n_test"),
+        F.count_if(~F.col("is_test")).alias("n_train"),
+        F.min(P.TARGET).alias("min_fatalities"), F.max(P.TARGET).alias("max_fatalities"))
+
+
+def refresh_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scheduled refresh: merge corrections, rebuild the model table and split, refit and
+    rewrite the ten-model comparison. Every stage is committed once written, so a stopped
+    run restarted on the same inputs resumes after the last committed stage."""
+    return rounded(FatalityStudy(spark, source_dir, with_changes=True).comparison("train"))
+
+
+def repeated_split_rmse(spark: SparkSession, source_dir: str, seeds: int = 10) -> DataFrame:
+    """Baseline and country-model test RMSE over holdouts drawn with seeds 1..10.
+
+    All draws are made in one pass: model rows are repeated once per seed and split with the
+    seed as an extra stratum key, then each draw's mean and country effects are fitted by
+    grouping on the seed.
+    """
+    study = FatalityStudy(spark, source_dir)
+    store = study.base.child(f"repeated-{seeds}-{study.fraction}")
+    base = study.model_table().select(P.ID, "country", P.TARGET)
+    many = base.select("*", F.explode(F.sequence(F.lit(1), F.lit(seeds))).alias("seed"))
+    rows = store.table("split_rows", lambda: split.stratified_holdout(
+        many, P.ID, P.TARGET, fraction=study.fraction, seed="seed", breaks=study.breaks, by=("seed",)))
+    y = F.col(P.TARGET).cast("double")
+    train, test = rows.filter(~F.col("is_test")), rows.filter(F.col("is_test"))
+    # One row per seed.
+    mus = F.broadcast(train.groupBy("seed").agg(F.avg(y).alias("mu")))
+    effects = train.join(mus, "seed").groupBy("seed", "country").agg(
+        F.avg(y - F.col("mu")).alias("b"))
+    scored = test.join(mus, "seed").join(effects, ["seed", "country"], "left")
+    pred2 = F.col("mu") + F.coalesce(F.col("b"), F.lit(0.0))
+    return rounded(scored.groupBy("seed").agg(
+        rmse(P.TARGET, F.col("mu")).alias("rmse_mean_model"),
+        rmse(P.TARGET, pred2).alias("rmse_country_model")).select(
+        F.col("seed").cast("int").alias("seed"), "rmse_mean_model", "rmse_country_model"))
+
+
+def effect_model_per_continent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country plus event-type model fitted and scored within each continent (matched by
+    country name; unmatched rows form a null continent)."""
+    study = FatalityStudy(spark, source_dir)
+    countries = read_table(spark, source_dir, P.COUNTRIES).select(
+        F.col("country").alias("_c"), "continent")
+    rows = study.split_rows().select(P.ID, "country", "event_type", P.TARGET, "is_test")
+    rows = summaries_join(rows, countries)
+    y = F.col(P.TARGET).cast("double")
+    train, test = rows.filter(~F.col("is_test")), rows.filter(F.col("is_test"))
+    mus = train.groupBy("continent").agg(F.avg(y).alias("mu"), F.count(F.lit(1)).alias("n_train"))
+    tr = null_safe_join(train, mus, "continent")
+    bc = tr.groupBy("continent", "country").agg(F.avg(y - F.col("mu")).alias("bc"))
+    tr = null_safe_join(tr, bc, "continent", "country")
+    be = tr.groupBy("continent", "event_type").agg(F.avg(y - F.col("mu") - F.col("bc")).alias("be"))
+    te = null_safe_join(test, mus, "continent", how="left")
+    te = null_safe_join(te, bc, "continent", "country", how="left")
+    te = null_safe_join(te, be, "continent", "event_type", how="left")
+    pred = F.col("mu") + F.coalesce(F.col("bc"), F.lit(0.0)) + F.coalesce(F.col("be"), F.lit(0.0))
+    return rounded(te.groupBy("continent").agg(
+        F.max("n_train").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
+        rmse(P.TARGET, pred).alias("rmse")).select(
+        "continent", F.coalesce("n_train", F.lit(0)).cast("bigint").alias("n_train"), "n_test", "rmse"))
+
+
+def summaries_join(rows: DataFrame, countries: DataFrame) -> DataFrame:
+    """Rows with the continent of their exact country name (null when unlisted)."""
+    listed = F.broadcast(countries) if countries.count() <= 500_000 else countries
+    return rows.join(listed, rows["country"] == listed["_c"], "left").drop("_c")
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join on `keys` with nulls matching nulls; the right side's key columns are dropped."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+# -- penalty selection beyond one holdout -------------------------------------------------
+
+def kfold_penalty_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """5-fold cross-validated RMSE of mean plus shrunk country at each penalty, train only."""
+    study = FatalityStudy(spark, source_dir)
+    return rounded(study.store.table("kfold_curve", lambda: tuning.kfold_penalty_curve(
+        spark, study.train(), "country", P.TARGET, P.ID, study.grid(), 5)))
+
+
+def kfold_selected_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Penalty chosen by cross-validation on train, and its honest test RMSE."""
+    study = FatalityStudy(spark, source_dir)
+    curve = study.store.table("kfold_curve", lambda: tuning.kfold_penalty_curve(
+        spark, study.train(), "country", P.TARGET, P.ID, study.grid(), 5))
+    best = tuning.best_penalty(curve, "cv_rmse").first()
+    if best is None:
+        return spark.createDataFrame([], "penalty double, cv_rmse double, test_rmse double")
+    test = tuning.penalty_sweep(spark, study.train(), study.test(), "country", P.TARGET, study.mu,
+                                [float(best.penalty)])
+    return rounded(test.select(F.col("penalty"), F.lit(best.cv_rmse).cast("double").alias("cv_rmse"),
+                               F.col("rmse").alias("test_rmse")))
+
+
+def per_key_penalty_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A penalty per key in turn, each the best on test given the keys chosen before it."""
+    study = FatalityStudy(spark, source_dir)
+    store = study.store.child("per_key_penalties")
+    mu, grid = study.mu, study.grid()
+    y = F.col(P.TARGET).cast("double")
+    train = study.train().select(P.ID, *P.KEYS, P.TARGET, F.lit(0.0).alias("_off"))
+    test = study.test().select(P.ID, *P.KEYS, P.TARGET, F.lit(0.0).alias("_off"))
+    chosen = []
+    for step, key in enumerate(P.KEYS, start=1):
+        curve = store.table(f"{step}_{key}_curve", lambda tr=train, te=test, k=key: tuning.penalty_sweep(
+            spark, tr, te, k, P.TARGET, mu, grid, fit_offset="_off", valid_offset="_off"))
+        best = tuning.best_penalty(curve).first()
+        pen = float(best.penalty)
+        chosen.append((step, key, pen, best.rmse))
+        table = store.table(f"{step}_{key}_effects", lambda tr=train, k=key, L=pen: tr.groupBy(k).agg(
+            (F.sum(y - F.lit(mu) - F.col("_off")) / (F.count(F.lit(1)) + F.lit(L))).alias("effect"),
+            F.count(F.lit(1)).alias("n")).withColumnRenamed(k, "level"))
+        if step < len(P.KEYS):
+            n = table.count()
+            nxt = []
+            for name, rows in (("train", train), ("test", test)):
+                j = lookup_join(rows, table, key, {"effect": "_b"}, table_rows=n)
+                j = j.withColumn("_off", F.col("_off") + F.coalesce(F.col("_b"), F.lit(0.0))).drop("_b")
+                nxt.append(store.table(f"{step}_{key}_{name}_rows", lambda d=j: d))
+            train, test = nxt
+    return rounded(spark.createDataFrame(chosen, "step int, term string, penalty double, rmse double"))
