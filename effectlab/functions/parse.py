@@ -46,5 +46,5 @@ def parse_integer(c: Column | str, dtype: str = "int") -> Column:
 def parse_event_day(c: Column | str) -> Column:
     """Day from text ``YYYY-MM-DD`` or ``DD/MM/YYYY`` after trimming spaces; null if impossible."""
     x = F.trim(col_(c))
-    return (F.when(x.rlike(ISO_DATE), F.try_to_date(x, F.lit("yyyy-MM-dd")))
-             .when(x.rlike(DMY_DATE), F.try_to_date(x, F.lit("dd/MM/yyyy"))))
+    return (F.when(x.rlike(ISO_DATE), F.try_to_date(x, "yyyy-MM-dd"))
+             .when(x.rlike(DMY_DATE), F.try_to_date(x, "dd/MM/yyyy")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from effectlab.functions.metrics import report_round, rmse
-from effectlab.operators import audit, changes, histogram, profile, split, summaries, tuning, versions
+from effectlab.operators import approx, audit, changes, histogram, profile, split, summaries, tuning, versions
 from effectlab.operators.joins import lookup_join
 from effectlab.operators.effects import Term
 from effectlab.plans import presets as P
@@ -22,6 +22,8 @@ from effectlab.functions.text import blank_to_null, normalize_labels
 from effectlab.sources import csv_lines
 from effectlab.sources.tables import read_table, table_path
 from effectlab.store import TableStore
+from effectlab.streaming.events import EventStream
+from effectlab.streaming.routing import ChangeFeedIngest, ExportIngest, LateEventRouter
 
 
 def steps_to_rows(steps: list[tuple[str, str]]):
@@ -576,3 +578,95 @@ def per_key_penalty_search(spark: SparkSession, source_dir: str) -> DataFrame:
                 nxt.append(store.table(f"{step}_{key}_{name}_rows", lambda d=j: d))
             train, test = nxt
     return rounded(spark.createDataFrame(chosen, "step int, term string, penalty double, rmse double"))
+
+
+# -- approximate statistics ---------------------------------------------------------------
+
+def approx_distinct_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct levels of each model key in train, in bounded memory."""
+    return approx.approx_distinct_levels(_train(spark, source_dir), P.KEYS)
+
+
+def approx_strata_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quartile breaks of fatalities (exact ends) for very large tables."""
+    return approx.approx_quantiles(FatalityStudy(spark, source_dir).model_table(), P.TARGET)
+
+
+def approx_country_fatality_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of fatalities per country."""
+    return approx.grouped_quantiles(FatalityStudy(spark, source_dir).model_table(), "country", P.TARGET)
+
+
+def approx_top_actors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main actors in at least 1% of current events, with their counts."""
+    return approx.heavy_hitters(FatalityStudy(spark, source_dir).current(), "actor1", 0.01)
+
+
+def approx_penalty_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The penalty sweep from a uniform sample of test rows, sized from a pilot sample so
+    each RMSE stays within 2% of the full sweep (at least 10% of the rows are used)."""
+    study = FatalityStudy(spark, source_dir)
+    test = study.test()
+    model = study.fit("country_only", [Term("country")])
+    errors = model.effects(test.select("country", P.TARGET)).select(
+        (F.col(P.TARGET) - F.lit(study.mu) - F.col("_e0")).alias("err"))
+    fraction = approx.sample_fraction_for(errors, "err", test.count())
+    sample = approx.uniform_sample(test, fraction)
+    return rounded(tuning.penalty_sweep(spark, study.train(), sample, "country", P.TARGET,
+                                        study.mu, study.grid()))
+
+
+# -- streams ------------------------------------------------------------------------------
+
+def _event_stream(spark: SparkSession, source_dir: str) -> EventStream:
+    stream = EventStream(spark, table_path(source_dir, P.EVENTS))
+    stream.run()
+    return stream
+
+
+def stream_ingest_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """conflict_events read as a stream into the current-events table and conflict list;
+    the same result as the batch reduction, through any batching, stops and restarts."""
+    return _event_stream(spark, source_dir).current()
+
+
+def stream_country_year_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-country, per-year totals kept current while versions stream in; superseded and
+    conflicted versions are retracted."""
+    return rounded(_event_stream(spark, source_dir).country_year_totals())
+
+
+def stream_country_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-country fatality sums and effects over the cleaned current events, maintained
+    incrementally from the stream."""
+    return rounded(_event_stream(spark, source_dir).country_effects())
+
+
+def stream_monthly_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New events per country and event month; an event counts by its first version, and
+    only if recorded within 30 days after its month ends."""
+    return _event_stream(spark, source_dir).monthly_counts()
+
+
+def late_event_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event rows recorded more than 30 days after their event day, routed from the stream
+    to a late-arrivals table."""
+    router = LateEventRouter(spark, table_path(source_dir, P.EVENTS))
+    router.run()
+    return router.late()
+
+
+def stream_export_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export files ingested from a stream, each file id once, into the typed event table."""
+    ingest = ExportIngest(spark, table_path(source_dir, P.EXPORTS))
+    ingest.run()
+    return ingest.rows()
+
+
+def stream_apply_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and corrections both read as streams; the merged current table equals the
+    batch merge however the two arrive."""
+    events = _event_stream(spark, source_dir)
+    feed = ChangeFeedIngest(spark, table_path(source_dir, P.CHANGES))
+    feed.run()
+    return changes.apply_changes(events.current(), feed.changes())
