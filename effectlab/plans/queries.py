@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from effectlab.functions.metrics import report_round, rmse
-from effectlab.operators import approx, audit, changes, histogram, profile, split, summaries, tuning, versions
+from effectlab.operators import approx, audit, changes, factors, histogram, profile, ridge, split, summaries, tuning, versions
 from effectlab.operators.joins import lookup_join
 from effectlab.operators.effects import Term
 from effectlab.plans import presets as P
@@ -670,3 +670,61 @@ def stream_apply_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = ChangeFeedIngest(spark, table_path(source_dir, P.CHANGES))
     feed.run()
     return changes.apply_changes(events.current(), feed.changes())
+
+
+# -- jointly fitted model -----------------------------------------------------------------
+
+#: The analysis's chosen penalty, used for the joint fit.
+RIDGE_PENALTY = 16.0
+
+
+def _ridge(spark: SparkSession, source_dir: str, penalty: float = RIDGE_PENALTY) -> tuple[FatalityStudy, DataFrame]:
+    study = FatalityStudy(spark, source_dir)
+    store = study.store.child(f"ridge-{penalty:g}")
+    effects = store.table("effects", lambda: ridge.fit_ridge(
+        study.train(), P.TARGET, P.KEYS, penalty, store=store.child("solver"), mu=study.mu))
+    return study, effects
+
+
+def ridge_additive_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All five key effects fitted jointly on train by penalised least squares (penalty 16),
+    solved to within 1e-8 instead of one ordered pass."""
+    return rounded(_ridge(spark, source_dir)[1])
+
+
+def ridge_model_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test RMSE of the jointly fitted model next to the one-pass five-key model."""
+    study, effects = _ridge(spark, source_dir)
+    test = study.test().select(P.ID, *P.KEYS, P.TARGET)
+    pred = F.lit(study.mu)
+    for i, k in enumerate(P.KEYS):
+        table = effects.filter(F.col("term") == k).select("level", "effect")
+        test = lookup_join(test, table, k, {"effect": f"_r{i}"})
+        pred = pred + F.coalesce(F.col(f"_r{i}"), F.lit(0.0))
+    joint = test.agg(rmse(P.TARGET, pred).alias("rmse_joint")).first()[0]
+    one_pass = study.comparison("train").filter(F.col("step") == 6).select("rmse")
+    return rounded(one_pass.select(F.lit(joint).cast("double").alias("rmse_joint"),
+                                   F.col("rmse").alias("rmse_one_pass")))
+
+
+def latent_factor_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The factorisation model: the five-key additive model plus ALS latent factors of
+    country x actor1 and location x actor2 fitted to its train residuals; test RMSE of each
+    stage (step, method, rmse)."""
+    study = FatalityStudy(spark, source_dir)
+    model = study.ladder_a("train")
+    cols = [P.ID, *P.KEYS, P.TARGET]
+    train = model.transform(study.train().select(*cols), "base")
+    test = model.transform(study.test().select(*cols), "base")
+    train = train.withColumn("_r1", F.col(P.TARGET) - F.col("base"))
+    first = factors.fit_factors(train, "country", "actor1", "_r1")
+    train = first(train, "f1").withColumn("_r2", F.col("_r1") - F.col("f1"))
+    second = factors.fit_factors(train, "location", "actor2", "_r2")
+    scored = second(first(test, "f1"), "f2")
+    errs = scored.agg(rmse(P.TARGET, "base").alias("r1"),
+                      rmse(P.TARGET, F.col("base") + F.col("f1")).alias("r2"),
+                      rmse(P.TARGET, F.col("base") + F.col("f1") + F.col("f2")).alias("r3"))
+    return rounded(errs.select(steps_to_rows([
+        ("additive five-key model", "r1"),
+        ("+ country x actor1 factors", "r2"),
+        ("+ location x actor2 factors", "r3")])))
