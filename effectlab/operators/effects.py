@@ -7,8 +7,10 @@ shrunk) mean, over the fitting rows at v, of what the mean and the earlier keys
 
 Each key costs one aggregation (partial sums are combined map-side, so a hot level never
 reaches one task whole) and one lookup join of its level table back to the rows that later
-keys are fitted on. Level tables and the running rows are written after each key, so the
-plan of key k never re-reads the plans of keys before it.
+keys are fitted on. Level tables are written after each key, so the plan of key k reads
+earlier keys' results, never their plans. Lookups of broadcast-sized tables are map-side
+steps that later keys repeat; when a table is too large to broadcast, the running rows are
+written once after its (shuffled) join instead.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from effectlab.operators.joins import lookup_join
+from effectlab.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from effectlab.store import TableStore
 
 TRAIN = "train"
@@ -131,5 +133,9 @@ def fit_additive(train: DataFrame, target: str, terms: list[Term] | tuple[Term,
             joined = lookup_join(sets[s], table, term.key, {"effect": f"_e{i}"}, table_rows=n)
             if unseen == "zero":
                 joined = joined.withColumn(f"_e{i}", F.coalesce(F.col(f"_e{i}"), F.lit(0.0)))
-            sets[s] = store.table(f"{i}_{term.key}_{s}_rows", lambda d=joined: d)
+            # A broadcast lookup is a map-side step, so later keys simply repeat it. A table
+            # too large to broadcast costs a shuffle; then the rows are written once instead.
+            if n > MAX_BROADCAST_ROWS:
+                joined = store.table(f"{i}_{term.key}_{s}_rows", lambda d=joined: d)
+            sets[s] = joined
     return AdditiveModel(target, mu, terms, tuple(tables), tuple(counts), unseen)

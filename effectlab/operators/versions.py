@@ -2,13 +2,13 @@
 
 One shuffle on the entity key does all the work: the rows are hash-partitioned by the key,
 exact repeats are removed inside each partition (the partitioning already satisfies the
-distinct), and one aggregation per key keeps the latest version. Groups are as small as an
+distinct), and windows over each key pick the latest version and count versions. Groups are as small as an
 entity's version count, so a hot key cannot appear.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,32 +22,27 @@ def version_summary(rows: DataFrame, key: str = "event_id", order: str = "record
     single current version. Exact repeats count once everywhere except ``n_rows``.
     """
     cols = rows.columns
-    rest = [c for c in cols if c not in (key, order)]
-    distinct = (rows.repartition(key)
-                .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
-    top = F.max(F.struct(F.col(order), *[F.col(c) for c in rest]))
-    # Largest `order` first, then the smallest remaining columns: differs from `top` exactly
-    # when two distinct rows share the largest `order`.
-    low = F.min(F.struct(F.col(order).isNull().alias("_o_null"),
-                         (-F.unix_micros(F.col(order))).alias("_o_neg"),
-                         *[F.col(c) for c in rest]))
-    aggs = [
-        F.sum("_copies").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_versions"),
-        F.min(order).alias("first_at"),
-        F.max(order).alias("last_at"),
-        top.alias("_top"),
-        low.alias("_low"),
+    # Hash-partitioning by the key satisfies both the distinct and the windows below, so the
+    # whole reduction is one shuffle followed by a sort within each partition.
+    distinct = rows.repartition(key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    by_key = Window.partitionBy(key)
+    latest_first = Window.partitionBy(key).orderBy(F.col(order).desc_nulls_last())
+    stats = [
+        F.sum("_copies").over(by_key).alias("n_rows"),
+        F.count(F.lit(1)).over(by_key).alias("n_versions"),
+        F.min(order).over(by_key).alias("first_at"),
+        F.max(order).over(by_key).alias("last_at"),
+        F.rank().over(latest_first).alias("_rank"),
+        F.row_number().over(latest_first).alias("_rn"),
     ]
     if value is not None:
-        aggs.append(F.count_distinct(value).alias("n_values"))
-    agg = distinct.groupBy(key).agg(*aggs)
-    same = F.struct(*[F.col("_top")[c].alias(c) for c in rest]) == F.struct(
-        *[F.col("_low")[c].alias(c) for c in rest])
-    out = [F.col(key)] + [F.col("_top")[c].alias(c) for c in cols if c != key]
-    stats = ["n_rows", "n_versions", "first_at", "last_at"] + (["n_values"] if value else [])
-    return agg.select(*out, *stats, (~same).alias("conflicted")).select(
-        *cols, *stats, "conflicted")
+        # Distinct values among an entity's versions: bounded by its version count.
+        stats.append(F.size(F.collect_set(value).over(by_key)).cast("bigint").alias("n_values"))
+    ranked = distinct.select(*cols, *stats)
+    n_latest = F.count_if(F.col("_rank") == 1).over(by_key)
+    out_stats = ["n_rows", "n_versions", "first_at", "last_at"] + (["n_values"] if value else [])
+    return ranked.select("*", (n_latest > 1).alias("conflicted")).filter(F.col("_rn") == 1) \
+        .select(*cols, *out_stats, "conflicted")
 
 
 def current_versions(summary: DataFrame, columns: list[str]) -> DataFrame:

@@ -7,7 +7,7 @@ earlier stages, and lets a stopped job resume: a stage that was committed is rea
 rebuilt.
 
 Each attempt writes into a fresh sub-folder; only after the data is written does the attempt
-append its path to the stage's commit log. Readers take the first committed attempt, so a
+add a marker to the stage's commit folder. Readers take the first committed attempt, so a
 half-written attempt is never read and nothing is ever deleted or overwritten.
 """
 
@@ -40,6 +40,10 @@ CODE_DIGEST = _code_digest()
 
 _COMMIT_SCHEMA = "path string"
 
+#: Session setting that starts a fresh set of stages when changed, for example to rebuild
+#: everything on a schedule even though the inputs look unchanged.
+RUN_TAG = "effectlab.run.tag"
+
 
 class TableStore:
     """Stage tables under one root folder, written once and then reused."""
@@ -52,10 +56,11 @@ class TableStore:
     def for_inputs(cls, spark: SparkSession, job: str, inputs: list[str], *params: object) -> TableStore:
         """A store whose folder is keyed by the job, its input files and its parameters.
 
-        Changing an input file (its size or modification time) or a parameter gives a new
-        folder, so stale stages are never reused.
+        Changing an input file (its size or modification time), a parameter, the library
+        code or the session's run tag gives a new folder, so stale stages are never reused.
         """
-        key = "|".join([CODE_DIGEST, job, *(_fingerprint(spark, p) for p in inputs), *map(repr, params)])
+        tag = spark.conf.get(RUN_TAG, "") or ""
+        key = "|".join([CODE_DIGEST, tag, job, *(_fingerprint(spark, p) for p in inputs), *map(repr, params)])
         digest = hashlib.sha256(key.encode()).hexdigest()[:20]
         return cls(spark, f"{checkpoint_root(spark)}/effectlab/{job}-{digest}")
 
@@ -65,8 +70,25 @@ class TableStore:
     def _commit_log(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
 
+    def _fs(self, path: str):
+        """Hadoop FileSystem and Path for `path`, or None without a JVM gateway."""
+        try:
+            jvm = self.spark.sparkContext._jvm
+            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        except Exception:
+            return None
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(conf), p
+
     def committed(self, name: str) -> str | None:
         """Path of the first committed attempt of a stage, or None."""
+        fs = self._fs(self._commit_log(name))
+        if fs is not None:
+            fsys, log = fs
+            if not fsys.exists(log):
+                return None
+            ids = sorted(st.getPath().getName() for st in fsys.listStatus(log))
+            return f"{self.root}/{name}/{ids[0]}" if ids else None
         try:
             rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commit_log(name)).collect()
         except AnalysisException:
@@ -74,16 +96,28 @@ class TableStore:
         paths = sorted(r.path for r in rows if r.path)
         return paths[0] if paths else None
 
+    def _commit(self, name: str, attempt: str) -> None:
+        """Record a fully written attempt; a marker file per attempt, created atomically."""
+        fs = self._fs(f"{self._commit_log(name)}/{attempt}")
+        if fs is not None:
+            fsys, marker = fs
+            fsys.create(marker, False).close()
+            return
+        path = f"{self.root}/{name}/{attempt}"
+        (self.spark.createDataFrame([(path,)], _COMMIT_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(self._commit_log(name)))
+
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Read stage `name` if committed, else build, write and commit it, then read it."""
         path = self.committed(name)
-        if path is None:
-            path = f"{self.root}/{name}/{uuid.uuid4().hex}"
-            build().write.mode("errorifexists").parquet(path)
-            (self.spark.createDataFrame([(path,)], _COMMIT_SCHEMA).coalesce(1)
-             .write.mode("append").parquet(self._commit_log(name)))
-            path = self.committed(name) or path
-        return self.spark.read.parquet(path)
+        if path is not None:
+            return self.spark.read.parquet(path)
+        attempt = uuid.uuid4().hex
+        df = build()
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{attempt}")
+        self._commit(name, attempt)
+        path = self.committed(name) or f"{self.root}/{name}/{attempt}"
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def has(self, name: str) -> bool:
         return self.committed(name) is not None
