@@ -30,6 +30,9 @@ def _norm_value(v):
             return v.item()
         except Exception:
             return v
+    import datetime as _dt
+    if isinstance(v, _dt.date) and not isinstance(v, _dt.datetime):
+        return _dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         import datetime as dt
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
