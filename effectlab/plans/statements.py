@@ -22,7 +22,7 @@ def _expand(text: str) -> str:
     return "\n".join(out)
 
 
-def oracle_statements() -> dict[str, str]:
+def report_statements() -> dict[str, str]:
     """Report name to SQL text."""
     return {p.stem: _expand(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql"))
             if not p.stem.startswith("_")}
