@@ -1,9 +1,9 @@
 """Versioned rows: reduce repeated deliveries of an entity to its current version.
 
-One shuffle on the entity key does all the work: the rows are hash-partitioned by the key,
-exact repeats are removed inside each partition (the partitioning already satisfies the
-distinct), and windows over each key pick the latest version and count versions. Groups are as small as an
-entity's version count, so a hot key cannot appear.
+Exact repeats are collapsed first, with map-side partial aggregation, so copies never travel
+whole; the distinct versions are then partitioned by the entity key, and windows over each
+key pick the latest version and count versions. Those groups are as small as an entity's
+version count.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ def version_summary(rows: DataFrame, key: str = "event_id", order: str = "record
     single current version. Exact repeats count once everywhere except ``n_rows``.
     """
     cols = rows.columns
-    # Hash-partitioning by the key satisfies both the distinct and the windows below, so the
-    # whole reduction is one shuffle followed by a sort within each partition.
-    distinct = rows.repartition(key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # Exact copies are counted map-side before any shuffle, so even a group of copies holding
+    # a large share of the rows never reaches one task whole; only distinct versions are then
+    # partitioned by the key for the windows.
+    distinct = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     by_key = Window.partitionBy(key)
     latest_first = Window.partitionBy(key).orderBy(F.col(order).desc_nulls_last())
     stats = [
