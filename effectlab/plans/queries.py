@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType
 
 from effectlab.functions.metrics import report_round, rmse
 from effectlab.operators import approx, audit, changes, factors, histogram, profile, ridge, split, summaries, tuning, versions
-from effectlab.operators.joins import lookup_join
+from effectlab.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from effectlab.operators.effects import Term
 from effectlab.plans import presets as P
 from effectlab.plans.study import FatalityStudy
@@ -513,7 +513,7 @@ def effect_model_per_continent(spark: SparkSession, source_dir: str) -> DataFram
 
 def summaries_join(rows: DataFrame, countries: DataFrame) -> DataFrame:
     """Rows with the continent of their exact country name (null when unlisted)."""
-    listed = F.broadcast(countries) if countries.count() <= 500_000 else countries
+    listed = F.broadcast(countries) if countries.count() <= MAX_BROADCAST_ROWS else countries
     return rows.join(listed, rows["country"] == listed["_c"], "left").drop("_c")
 
 

@@ -3,7 +3,6 @@
 import unicodedata
 
 import numpy as np
-import pytest
 
 from effectlab.operators import audit, ridge
 from effectlab.store import TableStore

@@ -4,7 +4,6 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from effectlab.operators.split import quantile_breaks, stratified_holdout
 
@@ -68,4 +67,3 @@ def test_changing_test_targets_never_changes_train_fit(spark, tmp_path):
             for n, h in (("one", t1), ("two", t2))]
     a, b = ({r.level: r.effect for r in f.tables[0].collect()} for f in fits)
     assert a == b
-    assert F is not None
