@@ -50,13 +50,15 @@ class FatalityStudy:
         return read_table(self.spark, self.source_dir, P.EVENTS)
 
     def versions(self) -> DataFrame:
-        return self.base.table("event_versions", lambda: versions.version_summary(
+        """The written current-events table: every event's latest row with its version
+        statistics, events without a single latest version flagged ``conflicted``."""
+        return self.base.table("current_events", lambda: versions.version_summary(
             self.raw(), P.ID, P.RECORDED, P.TARGET))
 
     def current(self) -> DataFrame:
-        """One current row per event (written), without corrections."""
-        return self.base.table("current_events", lambda: versions.current_versions(
-            self.versions(), list(P.EVENT_COLUMNS)))
+        """One current row per event, without corrections; the flag filter is pushed into
+        the scan of the written table."""
+        return versions.current_versions(self.versions(), list(P.EVENT_COLUMNS))
 
     def conflicts(self) -> DataFrame:
         return self.base.table("conflicts", lambda: versions.conflicted_keys(self.versions(), P.ID))
