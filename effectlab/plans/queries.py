@@ -65,16 +65,22 @@ def stratified_holdout_split(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- models -------------------------------------------------------------------------------
 
 def baseline_mean_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Test RMSE of predicting the train mean for every event."""
-    study = FatalityStudy(spark, source_dir)
-    rows = study.split_rows()
-    mu = F.avg(F.when(~F.col("is_test"), F.col(P.TARGET).cast("double")))
-    stats = rows.agg(mu.alias("train_mean"),
-                     F.count(F.when(~F.col("is_test"), 1)).alias("n_train"),
-                     F.count(F.when(F.col("is_test"), 1)).alias("n_test"))
-    err = rows.filter("is_test").agg(rmse(P.TARGET, F.lit(study.mu).cast("double")).alias("rmse"))
-    out = stats.select("train_mean", F.lit(err.first().rmse).cast("double").alias("rmse"),
-                       "n_train", "n_test")
+    """Test RMSE of predicting the train mean for every event.
+
+    One aggregation: the squared error of a constant prediction m over the test rows is
+    sum(y^2) - 2 m sum(y) + n m^2, so train and test sums from the same pass suffice.
+    """
+    rows = FatalityStudy(spark, source_dir).split_rows()
+    y = F.col(P.TARGET).cast("double")
+    test, train = F.col("is_test"), ~F.col("is_test")
+    sums = rows.agg(F.sum(F.when(train, y)).alias("s_tr"), F.count(F.when(train, y)).alias("n_train"),
+                    F.sum(F.when(test, y)).alias("s_te"), F.sum(F.when(test, y * y)).alias("q_te"),
+                    F.count(F.when(test, y)).alias("n_test"))
+    mu = F.col("s_tr") / F.col("n_train")
+    sse = F.col("q_te") - F.lit(2.0) * mu * F.col("s_te") + F.col("n_test") * mu * mu
+    out = sums.select(mu.alias("train_mean"),
+                      F.when(F.col("n_test") > 0, F.sqrt(F.greatest(sse, F.lit(0.0)) / F.col("n_test"))).alias("rmse"),
+                      "n_train", "n_test")
     return rounded(out)
 
 
