@@ -85,12 +85,20 @@ def baseline_mean_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def country_effect_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Global mean versus mean plus a train-fitted country effect, by test RMSE."""
+    """Global mean versus mean plus a train-fitted country effect, by test RMSE.
+
+    Both errors follow from per-country sums: with residual r = y - mean, a country's test
+    rows contribute Q - 2bT + m b^2 for effect b (0 for the mean alone, S / n with the
+    country effect), so one aggregation over the per-country table gives both rows.
+    """
     study = FatalityStudy(spark, source_dir)
-    model = study.fit("country_only", [Term("country")])
-    scored = model.effects(study.test().select(P.ID, "country", P.TARGET))
-    p = model.step_predictions()
-    errs = scored.agg(rmse(P.TARGET, p[0]).alias("r1"), rmse(P.TARGET, p[1]).alias("r2"))
+    sums = tuning.level_sums(study.train(), study.test(), "country", P.TARGET, study.mu)
+    b = F.coalesce(F.col("S") / F.col("n"), F.lit(0.0))
+    m = F.sum("m")
+    errs = sums.agg(F.when(m > 0, F.sqrt(F.greatest(F.sum("Q"), F.lit(0.0)) / m)).alias("r1"),
+                    F.when(m > 0, F.sqrt(F.greatest(
+                        F.sum(F.col("Q") - F.lit(2.0) * b * F.col("T") + F.col("m") * b * b), F.lit(0.0)) / m)
+                    ).alias("r2"))
     return rounded(errs.select(steps_to_rows([("mean", "r1"), ("mean + country", "r2")])))
 
 
