@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effectlab.llm import bpe_stream, mixing, quality_rules, simhash, token_files
+from effectlab.llm import bpe_stream, byte_cnn, mixing, multi_index, nb_svm, pii_segments, quality_rules, simhash, token_files, url_filter
+from effectlab.llm.common import bounded_sample
 from effectlab.session import checkpoint_root
 from effectlab.sources.tables import read_table
 
@@ -56,3 +57,60 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     return mixing.with_copies(docs, SOURCE_WEIGHTS, total=1.5, max_repeats=2.0).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from training, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from the language column of three quarters of them."""
+    docs = read_table(spark, folder, "documents")
+    network = byte_cnn.fit_languages(docs.filter(~_held_out(4, 2)))
+    return byte_cnn.with_language(docs.select("doc_id", "text"), network).select(
+        "doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels of two thirds of the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = bounded_sample(read_table(spark, folder, "labels").select("doc_id", "quality").filter(
+        ~_held_out(3, 1) & F.col("quality").isNotNull()), "doc_id", nb_svm.TRAIN_ROWS)
+    model = nb_svm.fit_quality(docs.join(F.broadcast(labels), "doc_id"))
+    return nb_svm.with_score(docs, model).select(
+        "doc_id", _held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and all spans as text.
+
+    A digest covers the spans that fixed patterns recognise; the model adds further ones.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = pii_segments.with_personal_data(docs, pii_segments.fit_segments(docs))
+
+    def listed(condition: str) -> Column:
+        return F.expr(f"array_join(transform(filter(spans, s -> {condition}), "
+                      "s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+    counts = [F.expr(f"bigint(size(filter(spans, s -> s.kind = '{k}')))").alias(f"n_{k}") for k in pii_segments.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("s.by_pattern"), 256).alias("base_sha256"),
+                        listed("true").alias("spans"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one, searched among all."""
+    return multi_index.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+URL_RULES = (
+    url_filter.Rule("net/", blocks=True), url_filter.Rule("example.net/en/", blocks=False),
+    url_filter.Rule("example.com/de/", blocks=True), url_filter.Rule("org/fr/", blocks=False),
+)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's URL is allowed or blocked, by the rules or else by the trees."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "blocked")
