@@ -19,7 +19,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     and a plan used twice is not computed twice.
     """
     path = f"{checkpoint_root(df.sparkSession)}/effectlab-llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
