@@ -2,15 +2,35 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import effectlab
 from effectlab.session import checkpoint_root
 
+_SHIPPED: dict[str, str] = {}
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that they need not have it."""
+    context = spark.sparkContext
+    if _SHIPPED.get("application") == context.applicationId:
+        return
+    root = Path(effectlab.__file__).parent
+    archive = f"{tempfile.mkdtemp(prefix='effectlab-code-')}/effectlab-code.zip"
+    with zipfile.ZipFile(archive, "w") as z:
+        for file in sorted(root.rglob("*.py")):
+            z.write(file, file.relative_to(root.parent))
+    context.addPyFile(archive)
+    _SHIPPED["application"] = context.applicationId
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to a new folder under ``spark.checkpoint.dir`` and read it back.
@@ -58,6 +78,8 @@ def per_text(text: Column, schema: str, start: Callable[[], Callable[[list[str]]
     kept short where texts are long; a null text is passed as the empty text. The column is marked non-deterministic so that Spark
     computes it once even where several of its fields are used.
     """
+    ship_library(SparkSession.getActiveSession())
+
     @F.pandas_udf(schema)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         apply = start()

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from effectlab.llm.common import bounded_sample, written
+from effectlab.llm.common import bounded_sample, ship_library, written
 
 #: Centroids of each half; the index has this number squared of cells.
 CENTROIDS = 128
@@ -183,6 +183,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, *, id_
     equal vectors, only the k + 1 with the smallest ids can be among the nearest, so only those
     are indexed.
     """
+    ship_library(vectors.sparkSession)
     usable = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.filter(F.col(id_col).isNotNull() & usable & F.exists(vector_col, lambda x: x != 0))
     rows = written(rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"),

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from effectlab.llm.common import slices
+from effectlab.llm.common import ship_library, slices
 
 #: Ids after which a block is closed; a longer document is a block by itself.
 BLOCK_TOKENS = 1 << 16
@@ -109,6 +109,7 @@ def write_token_files(docs: DataFrame, path: str, *, end_id: int, vocabulary: st
     side by side, by text. `vocabulary` is a tokenizers file that exists on every machine; by
     default the byte-level one in the folder that TOKENIZER_DIR names.
     """
+    ship_library(docs.sparkSession)
     vocabulary = vocabulary or default_vocabulary()
     size = Tokenizer.from_file(vocabulary).get_vocab_size()
     width = max(size - 1, end_id, 1).bit_length()
@@ -150,6 +151,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     `start` counts the ids of all documents before it; `ids` are little-endian 32-bit integers.
     """
+    ship_library(spark)
     blocks = spark.read.parquet(path)
     # One row per written partition, so a single task can add them up.
     ends = blocks.groupBy("shard").agg(F.max(F.col("first_token") + F.element_at("offsets", -1)).alias("n"))
