@@ -21,11 +21,6 @@ def rmse(actual: Column | str, predicted: Column | str, *, skip_nulls: bool = Fa
     return F.when(F.count(err) == F.count(F.lit(1)), value)
 
 
-def mean_or_null(x: Column) -> Column:
-    """Mean that is null when any input is null (R's ``mean`` without ``na.rm``)."""
-    return F.when(F.count(x) == F.count(F.lit(1)), F.avg(x))
-
-
 def report_round(c: Column, digits: int = 6) -> Column:
     """Round a double for a report; adding 0.0 turns -0.0 into 0.0."""
     return F.round(c, digits) + F.lit(0.0)

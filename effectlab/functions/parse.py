@@ -15,16 +15,13 @@ UNSIGNED_DECIMAL = r"\A(?:[0-9]+\.?[0-9]*|\.[0-9]+)\z"
 SIGNED_DECIMAL = r"\A-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)\z"
 #: An integer: an optional minus and digits.
 INTEGER = r"\A-?[0-9]+\z"
+#: Microseconds of a day in UTC.
+DAY_MICROS = 86_400_000_000
 #: Date layouts accepted for event days.
 ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DMY_DATE = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
-def parse_numeric(c: Column | str) -> Column:
-    """Text to double, null when the text is not a number."""
-    return col_(c).try_cast("double")
-
-
 def parse_decimal(c: Column | str, pattern: str = UNSIGNED_DECIMAL) -> Column:
     """Text to double when the whole text matches `pattern`, else null."""
     x = col_(c)

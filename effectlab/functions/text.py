@@ -47,9 +47,3 @@ def normalize_labels(c: Column | str, fixes: tuple[tuple[str, str], ...] = LABEL
     for find, repl in fixes:
         out = F.replace(out, F.lit(find), F.lit(repl))
     return out
-
-
-def null_unless_match(c: Column | str, pattern: str) -> Column:
-    """Keep a value only if it matches the whole-string pattern, else null; the row stays."""
-    x = col_(c)
-    return F.when(x.rlike(pattern), x)

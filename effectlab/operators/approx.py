@@ -7,29 +7,9 @@ many rows or distinct values a group holds.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effectlab.operators.profile import long_levels
-
-
-def approx_distinct_levels(df: DataFrame, keys, *, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """(term, n_levels_est): HyperLogLog estimates per key, made exact for small keys.
-
-    A key whose estimate is under twice `exact_below` is recounted exactly; its distinct
-    values are then few enough that the exact count is a small aggregation.
-    """
-    long = long_levels(df, keys)
-    est = long.groupBy("term").agg(F.approx_count_distinct("level", rsd).alias("n_levels_est"))
-    small = [r.term for r in est.collect() if r.n_levels_est < 2 * exact_below]
-    if not small:
-        return est
-    exact = long.filter(F.col("term").isin(small)).distinct().groupBy("term").agg(
-        F.count(F.lit(1)).alias("n_levels_est"))
-    return est.filter(~F.col("term").isin(small)).unionByName(exact)
-
 
 def approx_quantiles(df: DataFrame, column: str, probs: tuple[float, ...] = (0.0, 0.25, 0.5, 0.75, 1.0),
                      accuracy: int = 10_000) -> DataFrame:
@@ -64,24 +44,3 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     total = rows.count()
     counts = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n_est"))
     return counts.filter(F.col("n_est") >= F.lit(share * total))
-
-
-def sample_fraction_for(errors: DataFrame, column: str, n_rows: int, *, rel_error: float = 0.02,
-                        z: float = 4.0, minimum: float = 0.1, pilot: float = 0.1, seed: int = 7) -> float:
-    """Sampling fraction so an RMSE estimated from a uniform sample stays within `rel_error`
-    of the full value with z standard errors of margin, from a pilot sample's spread of
-    squared errors. Never below `minimum`; 1.0 means use every row."""
-    sq = F.col(column) * F.col(column)
-    s = errors.sample(fraction=pilot, seed=seed).agg(F.avg(sq).alias("m"), F.stddev(sq).alias("sd"),
-                                                    F.count(F.lit(1)).alias("k")).first()
-    if s is None or not s.k or s.k < 30 or not s.m or s.sd is None:
-        return 1.0
-    cv = float(s.sd) / float(s.m)
-    # The relative error of an RMSE is about half the relative error of the mean square.
-    needed = (z * cv / (2.0 * rel_error)) ** 2
-    return max(minimum, min(1.0, math.ceil(needed) / max(n_rows, 1)))
-
-
-def uniform_sample(df: DataFrame, fraction: float, seed: int = 11) -> DataFrame:
-    return df if fraction >= 1.0 else df.sample(fraction=fraction, seed=seed)
-

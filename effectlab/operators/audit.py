@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -44,11 +43,6 @@ def label_audit(rows: DataFrame, column: str) -> DataFrame:
                          normalize_labels(blank_to_null(column)).alias("clean_value"), "n")
 
 
-def canonical_text(values: pd.Series) -> pd.Series:
-    """Unicode NFC, then full case folding."""
-    return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).casefold())
-
-
 def _canonical_udf():
     # Defined inside a function so that executors receive its code with the task and need
     # not import this package.

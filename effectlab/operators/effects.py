@@ -69,7 +69,7 @@ class AdditiveModel:
 
     def step_predictions(self, prefix: str = "_e") -> list[Column]:
         """Prediction after 0, 1, ..., all terms, given the columns of :meth:`effects`."""
-        preds = [F.lit(self.mu)]
+        preds = [F.lit(self.mu).cast("double")]
         for i in range(len(self.terms)):
             preds.append(preds[-1] + F.col(f"{prefix}{i}"))
         return preds
@@ -89,6 +89,24 @@ class AdditiveModel:
             out = out.unionByName(p)
         return out
 
+    def saved_rows(self, name: str) -> DataFrame:
+        """The whole model as one table: the mean at position 0, then each term's levels."""
+        first = self.tables[0].agg(F.sum("n").cast("bigint").alias("n")).select(
+            F.lit("mean").alias("term"), F.lit(0).alias("position"), F.lit(None).cast("string").alias("level"),
+            F.lit(self.mu).cast("double").alias("effect"), "n", F.lit(0.0).alias("penalty"))
+        for i, (term, table) in enumerate(zip(self.terms, self.tables), start=1):
+            first = first.unionByName(table.select(
+                F.lit(term.key).alias("term"), F.lit(i).alias("position"), F.col("level").cast("string").alias("level"),
+                "effect", "n", F.lit(float(term.penalty)).alias("penalty")))
+        return first.select(F.lit(name).alias("model"), "*")
+
+    @classmethod
+    def load(cls, saved: DataFrame, target: str) -> AdditiveModel:
+        """The model of a table of :meth:`saved_rows`; its keys are compared as text."""
+        terms = saved.groupBy("position", "term", "penalty").agg(F.first("effect").alias("effect")).orderBy("position").collect()
+        tables = [saved.filter(F.col("position") == t.position).select("level", "effect", "n") for t in terms[1:]]
+        return cls(target, terms[0].effect, tuple(Term(t.term, t.penalty) for t in terms[1:]), tuple(tables))
+
 
 def mean_of(df: DataFrame, target: str) -> float | None:
     """Mean of the target: one scalar brought to the driver."""

@@ -48,7 +48,10 @@ def _matvec(combos: DataFrame, params: DataFrame, keys: list[str], col: str, pen
 
 def fit_ridge(train: DataFrame, target: str, keys, penalty: float, *, store: TableStore,
               mu: float, tol: float = 1e-8, max_iter: int = 5000) -> DataFrame:
-    """(term, level, effect, n) minimising the penalised squared error; see module doc."""
+    """(term, level, effect, n) minimising the penalised squared error; see module doc.
+
+    Raises if `max_iter` iterations do not reach `tol`.
+    """
     if penalty <= 0:
         raise ValueError("penalty must be positive")
     keys = list(keys)
@@ -81,7 +84,9 @@ def fit_ridge(train: DataFrame, target: str, keys, penalty: float, *, store: Tab
         return spark.read.schema(df_schema or df.schema).parquet(path)
 
     it = 0
-    while math.sqrt(rr) / penalty > tol and it < max_iter:
+    while math.sqrt(rr) / penalty > tol:
+        if it == max_iter:
+            raise RuntimeError(f"not solved to {tol:g} after {max_iter} iterations")
         it += 1
         q = written(_matvec(combos, params, keys, "p", penalty, n_params), f"q{it:05d}")
         j = params.join(q, ["term", "level"])

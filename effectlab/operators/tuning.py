@@ -23,13 +23,13 @@ def penalty_grid(stop: float = 20.0, step: float = 0.25, start: float = 0.0) ->
 
 
 def _resid(target: str, mu: float, offset: Column | str | None) -> Column:
-    r = F.col(target).cast("double") - F.lit(float(mu))
+    r = F.col(target).cast("double") - F.lit(mu).cast("double")  # null without train rows
     if offset is not None:
         r = r - (F.col(offset) if isinstance(offset, str) else offset)
     return r
 
 
-def level_sums(fit_rows: DataFrame, valid_rows: DataFrame, key: str, target: str, mu: float, *,
+def level_sums(fit_rows: DataFrame, valid_rows: DataFrame, key: str, target: str, mu: float | None, *,
                fit_offset=None, valid_offset=None) -> DataFrame:
     """Per level seen in validation: T, Q, m, and the fitting S and n (null when unseen)."""
     r = _resid(target, mu, fit_offset)
@@ -102,8 +102,8 @@ def kfold_penalty_curve(spark: SparkSession, rows: DataFrame, key: str, target:
     if totals is None or not totals.n:
         return spark.createDataFrame([(float(x), None) for x in grid], "penalty double, cv_rmse double")
     # One row per fold, at most k rows.
-    folds = folds.select("fold", ((F.lit(float(totals.sy)) - F.col("sy_f")) /
-                                  (F.lit(int(totals.n)) - F.col("n_f"))).alias("mu_f"))
+    folds = folds.select("fold", F.try_divide(F.lit(float(totals.sy)) - F.col("sy_f"),
+                                               F.lit(int(totals.n)) - F.col("n_f")).alias("mu_f"))
     j = per.join(level, per[key].eqNullSafe(level["_lvl"]), "left").join(F.broadcast(folds), "fold")
     out_n = F.col("n_all") - F.col("m")
     s = (F.col("sy_all") - F.col("sy")) - F.col("mu_f") * out_n

@@ -14,7 +14,6 @@ from pyspark.sql.types import DoubleType
 from effectlab.functions.metrics import report_round, rmse
 from effectlab.operators import approx, audit, changes, factors, histogram, profile, ridge, split, summaries, tuning, versions
 from effectlab.operators.joins import MAX_BROADCAST_ROWS, lookup_join
-from effectlab.operators.effects import Term
 from effectlab.plans import presets as P
 from effectlab.plans.study import FatalityStudy
 from effectlab.functions.parse import parse_coordinate, parse_decimal
@@ -105,7 +104,7 @@ def country_effect_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def fit_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five-key additive model fitted on train in one ordered pass: one row per
     (term, level) with its effect and train count."""
-    return rounded(FatalityStudy(spark, source_dir).ladder_a("train").effect_table())
+    return rounded(FatalityStudy(spark, source_dir).saved_model("additive").effect_table())
 
 
 def fit_effects_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,7 +116,14 @@ def fit_effects_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
 def regularized_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ladder B fitted on train: country shrunk by the chosen penalty, then location, actor1
     and actor2 unshrunk."""
-    return rounded(FatalityStudy(spark, source_dir).ladder_b("train").effect_table())
+    return rounded(FatalityStudy(spark, source_dir).saved_model("regularized").effect_table())
+
+
+def saved_effect_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both final models as a later job loads them: mean, penalties and effects, one row per
+    model, term and level."""
+    study = FatalityStudy(spark, source_dir)
+    return rounded(study.saved_rows("additive").unionByName(study.saved_rows("regularized")))
 
 
 def predict_test_fatalities(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,6 +169,16 @@ def ladder_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
                    .select(P.ID, "step", P.TARGET, "pred"))
 
 
+def yearly_holdout_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test RMSE of the ten models per event year, fitted once on the train rows of all years."""
+    study = FatalityStudy(spark, source_dir)
+    scored = study.ladder_scored("train").join(study.test().select(P.ID, "year"), P.ID)
+    errors = scored.groupBy("year").agg(F.count(F.lit(1)).alias("n_test"), *[
+        rmse(P.TARGET, f"p{i}").alias(f"r{i}") for i in range(1, 11)])
+    steps = F.array(*[F.struct(F.lit(i).alias("step"), F.col(f"r{i}").alias("rmse")) for i in range(1, 11)])
+    return rounded(errors.select("year", "n_test", F.inline(steps)).select("year", "step", "n_test", "rmse"))
+
+
 def penalty_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test RMSE of mean plus shrunk country effect at penalties 0, 0.25, ..., 20."""
     return rounded(FatalityStudy(spark, source_dir).sweep())
@@ -249,6 +265,12 @@ def effect_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
     return rounded(out)
 
 
+def event_type_mean_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Histogram (30 bins) of the mean fatalities of event types with at least 100 train events."""
+    means = profile.min_count_gate(_train(spark, source_dir), "event_type", P.TARGET, 100)
+    return rounded(histogram.fixed_histogram(means, f"mean_{P.TARGET}", 30))
+
+
 def profile_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole exploration step in one long table (section, item, n, value): shape,
     fatality frequencies, level counts, country ranking and the fatality histograms."""
@@ -325,8 +347,9 @@ def column_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_event_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Which of the analysis's field rules each stored version breaks."""
-    return audit.rule_violations(read_table(spark, source_dir, P.EVENTS))
+    """Which of the analysis's field rules each stored version breaks; the report is written."""
+    store = TableStore.for_inputs(spark, "validation", [table_path(source_dir, P.EVENTS)])
+    return store.table("rule_violations", lambda: audit.rule_violations(read_table(spark, source_dir, P.EVENTS)))
 
 
 def event_type_label_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -346,15 +369,15 @@ def duplicate_version_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def apply_event_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current events with the corrections feed merged in: later updates field by field,
-    deleted events removed; stale, repeated and orphan changes skipped."""
-    return FatalityStudy(spark, source_dir, with_changes=True).changed()
+    deleted events removed; stale, repeated and orphan changes skipped and written to a report."""
+    study = FatalityStudy(spark, source_dir, with_changes=True)
+    study.change_outcomes()
+    return study.changed()
 
 
 def change_feed_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every correction accounted for by kind: applied, stale, orphan or re-delivered."""
-    study = FatalityStudy(spark, source_dir)
-    feed = read_table(spark, source_dir, P.CHANGES)
-    return changes.change_summary(changes.classify_changes(study.current(), feed))
+    return changes.change_summary(FatalityStudy(spark, source_dir, with_changes=True).change_outcomes())
 
 
 # -- export files -------------------------------------------------------------------------
@@ -391,14 +414,14 @@ def export_quarantine_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_exported_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every parsed export row scored with the saved train-fitted five-key model; a null or
-    unseen level contributes 0."""
+    unseen level contributes 0. Scored again when the export files or the events change."""
     rows, _ = _exports(spark, source_dir)
-    study = FatalityStudy(spark, source_dir)
-    model = study.ladder_a("train")
+    model = FatalityStudy(spark, source_dir).saved_model("additive")
     keys = [blank_to_null(k).alias(k) if k != "event_type" else
             normalize_labels(blank_to_null(k)).alias(k) for k in P.KEYS]
     ready = rows.select("file_id", "line_no", P.ID, *keys)
-    return rounded(study.store.table("scored_exports", lambda: model.transform(ready).select(
+    scores = TableStore.for_inputs(spark, "export_scores", [table_path(source_dir, t) for t in (P.EVENTS, P.EXPORTS)])
+    return rounded(scores.table("scored_exports", lambda: model.transform(ready).select(
         "file_id", "line_no", P.ID, "pred")))
 
 
@@ -449,12 +472,14 @@ def unseen_level_report(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
     train_levels = profile.long_levels(study.train(), P.KEYS).distinct() \
         .select(F.col("term").alias("_t"), F.col("level").alias("_l"), F.lit(True).alias("_seen"))
+    terms = spark.createDataFrame([(k,) for k in P.KEYS], "term string")
     joined = test_levels.join(train_levels, (F.col("term") == F.col("_t")) &
                               F.col("level").eqNullSafe(F.col("_l")), "left")
     unseen = F.col("_seen").isNull()
-    return joined.groupBy("term").agg(
+    counts = joined.groupBy("term").agg(
         F.count(F.lit(1)).alias("test_levels"), F.count_if(unseen).alias("unseen_levels"),
         F.coalesce(F.sum(F.when(unseen, F.col("rows"))), F.lit(0)).cast("bigint").alias("unseen_rows"))
+    return terms.join(counts, "term", "left").fillna(0)
 
 
 def split_balance_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -506,23 +531,31 @@ def effect_model_per_continent(spark: SparkSession, source_dir: str) -> DataFram
     study = FatalityStudy(spark, source_dir)
     countries = read_table(spark, source_dir, P.COUNTRIES).select(
         F.col("country").alias("_c"), "continent")
-    rows = study.split_rows().select(P.ID, "country", "event_type", P.TARGET, "is_test")
-    rows = summaries_join(rows, countries)
     y = F.col(P.TARGET).cast("double")
-    train, test = rows.filter(~F.col("is_test")), rows.filter(F.col("is_test"))
-    mus = train.groupBy("continent").agg(F.avg(y).alias("mu"), F.count(F.lit(1)).alias("n_train"))
-    tr = null_safe_join(train, mus, "continent")
-    bc = tr.groupBy("continent", "country").agg(F.avg(y - F.col("mu")).alias("bc"))
+    test, train = F.col("is_test"), ~F.col("is_test")
+    # Everything follows from counts and sums per country and event type, so rows are shuffled
+    # by neither continent nor key.
+    cells = study.split_rows().groupBy("country", "event_type").agg(
+        F.count_if(train).alias("n"), F.coalesce(F.sum(F.when(train, y)), F.lit(0.0)).alias("s"),
+        F.count_if(test).alias("m"), F.sum(F.when(test, y)).alias("t"), F.sum(F.when(test, y * y)).alias("q"))
+    cells = study.store.table("continent_cells", lambda: summaries_join(cells, countries))
+    fitted = cells.filter("n > 0")
+    mus = fitted.groupBy("continent").agg((F.sum("s") / F.sum("n")).alias("mu"), F.sum("n").alias("n_train"))
+    tr = null_safe_join(fitted, mus, "continent")
+    bc = tr.groupBy("continent", "country").agg(
+        (F.sum(F.col("s") - F.col("n") * F.col("mu")) / F.sum("n")).alias("bc"))
     tr = null_safe_join(tr, bc, "continent", "country")
-    be = tr.groupBy("continent", "event_type").agg(F.avg(y - F.col("mu") - F.col("bc")).alias("be"))
-    te = null_safe_join(test, mus, "continent", how="left")
+    be = tr.groupBy("continent", "event_type").agg(
+        (F.sum(F.col("s") - F.col("n") * (F.col("mu") + F.col("bc"))) / F.sum("n")).alias("be"))
+    te = null_safe_join(cells.filter("m > 0"), mus, "continent", how="left")
     te = null_safe_join(te, bc, "continent", "country", how="left")
     te = null_safe_join(te, be, "continent", "event_type", how="left")
     pred = F.col("mu") + F.coalesce(F.col("bc"), F.lit(0.0)) + F.coalesce(F.col("be"), F.lit(0.0))
+    error = F.sum(F.col("q") - 2 * pred * F.col("t") + F.col("m") * pred * pred)
     return rounded(te.groupBy("continent").agg(
-        F.max("n_train").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
-        rmse(P.TARGET, pred).alias("rmse")).select(
-        "continent", F.coalesce("n_train", F.lit(0)).cast("bigint").alias("n_train"), "n_test", "rmse"))
+        F.coalesce(F.max("n_train"), F.lit(0)).cast("bigint").alias("n_train"),
+        F.sum("m").cast("bigint").alias("n_test"),
+        F.sqrt(F.greatest(error, F.lit(0.0)) / F.sum("m")).alias("rmse")))
 
 
 def summaries_join(rows: DataFrame, countries: DataFrame) -> DataFrame:
@@ -598,7 +631,7 @@ def per_key_penalty_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct levels of each model key in train, in bounded memory."""
-    return approx.approx_distinct_levels(_train(spark, source_dir), P.KEYS)
+    return profile.distinct_counts(_train(spark, source_dir), P.KEYS).withColumnRenamed("n_levels", "n_levels_est")
 
 
 def approx_strata_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -617,17 +650,9 @@ def approx_top_actors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_penalty_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The penalty sweep from a uniform sample of test rows, sized from a pilot sample so
-    each RMSE stays within 2% of the full sweep (at least 10% of the rows are used)."""
-    study = FatalityStudy(spark, source_dir)
-    test = study.test()
-    model = study.fit("country_only", [Term("country")])
-    errors = model.effects(test.select("country", P.TARGET)).select(
-        (F.col(P.TARGET) - F.lit(study.mu) - F.col("_e0")).alias("err"))
-    fraction = approx.sample_fraction_for(errors, "err", test.count())
-    sample = approx.uniform_sample(test, fraction)
-    return rounded(tuning.penalty_sweep(spark, study.train(), sample, "country", P.TARGET,
-                                        study.mu, study.grid()))
+    """The penalty sweep for quick tuning. Per-country sums give every test row's error exactly
+    at less cost than a sample would, so its error bound is met with nothing left out."""
+    return penalty_sweep(spark, source_dir)
 
 
 # -- streams ------------------------------------------------------------------------------

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectlab.functions.metrics import rmse
-from effectlab.operators import clean, split, tuning, versions
+from effectlab.operators import changes, clean, split, tuning, versions
 from effectlab.operators.effects import HOLDOUT, TRAIN, AdditiveModel, fit_additive, mean_of
 from effectlab.plans import presets as P
 from effectlab.sources.tables import read_table, table_path
@@ -63,9 +63,13 @@ class FatalityStudy:
     def conflicts(self) -> DataFrame:
         return self.base.table("conflicts", lambda: versions.conflicted_keys(self.versions(), P.ID))
 
+    def change_outcomes(self) -> DataFrame:
+        """What became of every correction, orphan and stale ones included (written)."""
+        feed = read_table(self.spark, self.source_dir, P.CHANGES)
+        return self.base.table("change_outcomes", lambda: changes.classify_changes(self.current(), feed))
+
     def changed(self) -> DataFrame:
         """Current events with the corrections feed merged in (written)."""
-        from effectlab.operators import changes
         feed = read_table(self.spark, self.source_dir, P.CHANGES)
         return self.base.table("changed_events", lambda: changes.apply_changes(
             self.current(), feed, key=P.ID, version_at=P.RECORDED))
@@ -124,6 +128,15 @@ class FatalityStudy:
         return self.fit(f"ladder_b_{mode}", P.ladder_b(self.best_penalty, later, sign_slip=strict),
                         unseen="null" if strict else "zero", propagate_nulls=strict)
 
+    def saved_rows(self, name: str) -> DataFrame:
+        """The saved model ``additive`` (ladder A) or ``regularized`` (ladder B), fitted on train."""
+        return self.store.table(f"model_{name}", lambda: {
+            "additive": self.ladder_a, "regularized": self.ladder_b}[name]("train").saved_rows(name))
+
+    def saved_model(self, name: str) -> AdditiveModel:
+        """A model loaded from its saved table alone."""
+        return AdditiveModel.load(self.saved_rows(name), P.TARGET)
+
     def grid(self) -> list[float]:
         return tuning.penalty_grid(P.GRID_STOP, P.GRID_STEP)
 

@@ -6,16 +6,6 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-#: Settings the jobs are written for: UTC timestamps and adaptive execution, which coalesces
-#: small shuffle partitions and splits skewed join partitions at run time.
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -34,12 +24,3 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="effectlab-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the recommended runtime settings that can change on a live session."""
-    for key, value in RECOMMENDED_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            pass

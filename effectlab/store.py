@@ -45,6 +45,12 @@ _COMMIT_SCHEMA = "path string"
 RUN_TAG = "effectlab.run.tag"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path or URI, and the path in its terms."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 class TableStore:
     """Stage tables under one root folder, written once and then reused."""
 
@@ -145,23 +151,15 @@ class TableStore:
             out.setdefault(child, path)
         return out
 
-    def has(self, name: str) -> bool:
-        return self.committed(name) is not None
 
 
 def _fingerprint(spark: SparkSession, path: str) -> str:
     """Path plus total size and latest modification time of the files under it."""
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        status = fs.getFileStatus(p)
-        if status.isDirectory():
-            summary = fs.getContentSummary(p)
-            files = fs.listStatus(p)
-            mtime = max([f.getModificationTime() for f in files] + [status.getModificationTime()])
-            return f"{path}:{summary.getLength()}:{summary.getFileCount()}:{mtime}"
-        return f"{path}:{status.getLen()}:{status.getModificationTime()}"
-    except Exception:
-        return path
+    fs, p = file_system(spark, path)
+    status = fs.getFileStatus(p)
+    if status.isDirectory():
+        summary = fs.getContentSummary(p)
+        files = fs.listStatus(p)
+        mtime = max([f.getModificationTime() for f in files] + [status.getModificationTime()])
+        return f"{path}:{summary.getLength()}:{summary.getFileCount()}:{mtime}"
+    return f"{path}:{status.getLen()}:{status.getModificationTime()}"

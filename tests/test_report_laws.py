@@ -34,3 +34,19 @@ def test_report_laws(spark, odd_dir):
     assert chosen.cv_rmse == min(r.cv_rmse for r in curve)
     ridge = Q.ridge_model_rmse(spark, odd_dir).first()
     assert abs(ridge.rmse_one_pass - comparison[6]) < 1e-9
+
+
+def test_yearly_errors_add_up(spark, sf_small):
+    yearly = Q.yearly_holdout_rmse(spark, sf_small).toPandas()
+    whole = {r.step: r.rmse for r in Q.model_comparison(spark, sf_small).collect()}
+    for step, rows in yearly.groupby("step"):
+        pooled = (rows.rmse ** 2 * rows.n_test).sum() / rows.n_test.sum()
+        assert abs(pooled ** 0.5 - whole[step]) < 1e-4
+
+
+def test_event_type_means_fall_in_their_bins(spark, sf_mid):
+    means = [r.mean_fatalities for r in Q.min_count_gate(spark, sf_mid).collect()]
+    bins = Q.event_type_mean_histogram(spark, sf_mid).collect()
+    assert means and sum(r.n for r in bins) == len(means)
+    for r in bins:
+        assert r.n == sum(r.lo + 1e-5 < m <= r.hi + 1e-5 for m in means)
