@@ -33,7 +33,7 @@ from effectlab.llm.common import ship_library, slices
 #: Ids after which a block is closed; a longer document is a block by itself.
 BLOCK_TOKENS = 1 << 16
 #: Characters of distinct strings that a worker process remembers with their ids.
-KNOWN_CHARS = 4_000_000
+KNOWN_CHARS = 5_000_000
 _INNER_SPACE = re.compile(r"\s \s").search
 
 
@@ -80,15 +80,16 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        if self.known_chars > KNOWN_CHARS:
-            self.known, self.known_chars = {}, 0
         whole = [not self.by_part or _INNER_SPACE(t) is not None for t in texts]
         parts = [() if w else _parts(t) for w, t in zip(whole, texts)]
         new = [x for x in {x for p in parts for x in p} if x not in self.known]
-        self.known.update(zip(new, self._encode(new)))
-        self.known_chars += sum(map(len, new))
+        found = dict(zip(new, self._encode(new)))
+        if self.known_chars < KNOWN_CHARS:  # frequent parts come early, so the first ones are kept
+            self.known.update(found)
+            self.known_chars += sum(map(len, new))
+        known = self.known.get
         rest = iter(self._encode([t for w, t in zip(whole, texts) if w]))
-        return [next(rest) if w else b"".join(map(self.known.__getitem__, p)) for w, p in zip(whole, parts)]
+        return [next(rest) if w else b"".join([known(x) or found.get(x, b"") for x in p]) for w, p in zip(whole, parts)]
 
 
 @lru_cache(maxsize=2)
