@@ -33,7 +33,7 @@ from effectlab.llm.common import ship_library, slices
 #: Ids after which a block is closed; a longer document is a block by itself.
 BLOCK_TOKENS = 1 << 16
 #: Characters of distinct strings that a worker process remembers with their ids.
-KNOWN_CHARS = 5_000_000
+KNOWN_CHARS = 7_000_000
 _INNER_SPACE = re.compile(r"\s \s").search
 
 
