@@ -756,9 +756,10 @@ def latent_factor_model(spark: SparkSession, source_dir: str) -> DataFrame:
     train = model.transform(study.train().select(*cols), "base")
     test = model.transform(study.test().select(*cols), "base")
     train = train.withColumn("_r1", F.col(P.TARGET) - F.col("base"))
-    first = factors.fit_factors(train, "country", "actor1", "_r1")
+    store = study.store.child("factors")
+    first = factors.fit_factors(train, "country", "actor1", "_r1", store=store)
     train = first(train, "f1").withColumn("_r2", F.col("_r1") - F.col("f1"))
-    second = factors.fit_factors(train, "location", "actor2", "_r2")
+    second = factors.fit_factors(train, "location", "actor2", "_r2", store=store)
     scored = second(first(test, "f1"), "f2")
     errs = scored.agg(rmse(P.TARGET, "base").alias("r1"),
                       rmse(P.TARGET, F.col("base") + F.col("f1")).alias("r2"),

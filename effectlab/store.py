@@ -125,33 +125,6 @@ class TableStore:
         path = self.committed(name) or f"{self.root}/{name}/{attempt}"
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def committed_children(self, prefix: str) -> dict[str, str]:
-        """Committed stages directly under folder `prefix`: child name to attempt path."""
-        fs = self._fs(f"{self.root}/{prefix}")
-        if fs is not None:
-            fsys, folder = fs
-            if not fsys.exists(folder):
-                return {}
-            out = {}
-            for st in fsys.listStatus(folder):
-                child = st.getPath().getName()
-                if st.isDirectory() and not child.startswith(("_", ".")):
-                    path = self.committed(f"{prefix}/{child}")
-                    if path is not None:
-                        out[child] = path
-            return out
-        try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(
-                f"{self.root}/{prefix}/*/_commits").collect()
-        except AnalysisException:
-            return {}
-        out = {}
-        for path in sorted(r.path for r in rows if r.path):
-            child = path[len(f"{self.root}/{prefix}/"):].split("/", 1)[0]
-            out.setdefault(child, path)
-        return out
-
-
 
 def _fingerprint(spark: SparkSession, path: str) -> str:
     """Path plus total size and latest modification time of the files under it."""
