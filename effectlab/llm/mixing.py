@@ -12,6 +12,8 @@ from effectlab.operators.joins import lookup_join
 WORD = r"[^\x20\x09-\x0D]+"
 #: Tickets of a source; what it takes can be set to one part in so many of its words.
 TICKETS = 1024
+#: Ways to draw the tickets; each source uses the one that brings it nearest to its target.
+DRAWS = 8
 
 
 def n_words(text: Column) -> Column:
@@ -43,32 +45,39 @@ def with_copies(docs: DataFrame, weights: tuple[float, ...], *, text_col: str =
     its target over its size. Each document is taken floor(rate) times, and once more if its
     ticket, a number below TICKETS drawn by a hash of its id and the seed, is under the source's
     bar. The bar stands at the fraction of the rate, moved to where the words taken come nearest
-    to the target, because a few long documents can otherwise outweigh the rest. Reruns agree.
+    to the target, in the best of DRAWS draws, because a few long documents can otherwise
+    outweigh the rest. Reruns agree.
     A source without words has target 0 and is not taken. Columns of the same names are replaced.
     """
     added = {"size", "source_size", "target", "copies"}
-    ticket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(TICKETS))
+
+    def ticket(draw: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), F.col(draw), F.col(id_col)), F.lit(TICKETS))
+
     sized = docs.select(*[docs[c] for c in docs.columns if c.lower() not in added], n_words(docs[text_col]).alias("size"))
-    drawn = written(sized.groupBy(F.col(source_col).alias("source"), ticket.alias("ticket"))
+    draws = sized.select(F.col(source_col).alias("source"), id_col, "size", F.explode(F.sequence(F.lit(1), F.lit(DRAWS))).alias("draw"))
+    drawn = written(draws.groupBy("source", "draw", ticket("draw").alias("ticket"))
                     .agg(F.sum("size").alias("words")), "tickets")
-    sizes = drawn.groupBy("source").agg(F.sum("words").alias("source_size"))
+    sizes = drawn.filter("draw = 1").groupBy("source").agg(F.sum("words").alias("source_size"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (place % len(weights) + 1).cast("int"))
     targets = source_targets(sizes.withColumn("_weight", weight), F.col("_weight"), total=total, max_repeats=max_repeats)
     targets = targets.withColumn("whole", F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))))
     targets = written(targets.withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size")), "targets")
 
-    taken = F.sum("words").over(Window.partitionBy("source").orderBy("ticket"))
+    taken = F.sum("words").over(Window.partitionBy("source", "draw").orderBy("ticket"))
     rows = drawn.withColumn("taken", taken).join(
         targets.select(F.col("source").alias("_source"), "missing"), F.col("source").eqNullSafe(F.col("_source")))
     off = F.abs(F.col("taken") - F.col("missing"))
-    bars = rows.groupBy("source").agg(F.when(F.min(off) < F.first("missing"), F.min_by(F.col("ticket") + 1, off))
-                                      .otherwise(0).alias("bar"))
-    table = targets.join(bars.select(F.col("source").alias("_source"), "bar"),
+    best = F.min(F.struct(off.alias("off"), "draw", (F.col("ticket") + 1).alias("bar")))
+    bars = rows.groupBy("source").agg(best.alias("best"), F.first("missing").alias("missing")).select(
+        "source", "best.draw", F.when(F.col("best.off") < F.col("missing"), F.col("best.bar")).otherwise(0).alias("bar"))
+    table = targets.join(bars.select(F.col("source").alias("_source"), "draw", "bar"),
                          F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    names = {"source_size": "source_size", "target": "target", "whole": "_whole", "bar": "_bar"}
+    names = {"source_size": "source_size", "target": "target", "whole": "_whole", "draw": "_draw", "bar": "_bar"}
     joined = lookup_join(sized, table, source_col, names, level="source")
-    return joined.withColumn("copies", (F.col("_whole") + (ticket < F.col("_bar")).cast("int")).cast("int")).drop("_whole", "_bar")
+    return joined.withColumn("copies", (F.col("_whole") + (ticket("_draw") < F.col("_bar")).cast("int")).cast("int")).drop(
+        "_whole", "_draw", "_bar")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...], **options: object) -> DataFrame:
