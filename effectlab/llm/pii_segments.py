@@ -9,17 +9,19 @@ own spans always stay, the model adds those that overlap none of them.
 
 from __future__ import annotations
 
+import json
 import re
 from bisect import bisect_left
-from collections import Counter, defaultdict
-from functools import lru_cache
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effectlab.llm.common import bounded_sample, per_text, with_fields
+from effectlab.llm.common import bounded_sample, per_text, with_fields, written
 from effectlab.llm.pii_patterns import KINDS, is_card, is_ip, pattern_spans
 
 #: No personal data, then the kinds.
@@ -28,8 +30,10 @@ LABELS = ("none", *KINDS)
 MAX_TOKENS = 24
 #: Texts that the model is trained on, chosen by a hash of their ids if there are more.
 TRAIN_ROWS = 4_000
-#: Different stretches that the model is trained on, the most frequent first.
+#: Examples of each kind, and of none, that the model is trained on, chosen by a hash if there are more.
 TRAIN_EXAMPLES = 200
+#: Tokens of an example; longer stretches make several.
+EXAMPLE_TOKENS = 40
 
 # A stretch starts where a digit or @ occurs and goes on over parts that hold digits too; it is
 # then widened to the left, up to white space. Elsewhere there is nothing to decide.
@@ -76,6 +80,17 @@ def _generic(tokens: list[str]) -> tuple[str, ...]:
                  for t in tokens)
 
 
+@lru_cache(maxsize=50_000)
+def _seen(tokens: tuple[str, ...]) -> str:
+    """All that features see of generic tokens: their shapes and the outcomes of tests, not the digits."""
+    shapes = tuple(map(_shape, tokens))
+    if not any(t[0] in "0123456789" and t.strip("1") for t in tokens):
+        return repr(shapes)
+    last = {(i, j): _features(tokens, shapes, i, j)[-1] for j in range(1, len(tokens) + 1) for i in _starts(shapes, j)
+            if shapes[i].isdecimal() and shapes[j - 1].isdecimal()}
+    return repr((shapes, [(*at, f) for at, f in last.items() if f.startswith(("address", "check sum"))]))
+
+
 def _starts(shapes: tuple[str, ...], end: int) -> list[int]:
     """Where a segment with this end may start: one token before, or more for personal data,
     which neither begins nor ends with white space."""
@@ -187,29 +202,45 @@ def _example(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, in
     return gold + [(k, k + 1, 0) for k in range(free, len(tokens))]
 
 
+def _examples(text: str) -> Iterator[tuple[str, list[str], str]]:
+    """What features see of each part of a stretch, the kinds in it, and its tokens and segmentation."""
+    gold = _example(text, pattern_spans(text)) or []
+    tokens = _generic(_TOKEN.findall(text)) if gold else ()
+    first = 0
+    for k, (_, end, _) in enumerate(gold):
+        start = gold[first][0]
+        if k + 1 == len(gold) or gold[k + 1][1] - start > EXAMPLE_TOKENS:
+            part = tokens[start:end]
+            segments = [(i - start, j - start, label) for i, j, label in gold[first:k + 1]]
+            kinds = sorted({label for *_, label in segments} - {0}) or [0]
+            yield f"{_seen(part)} {segments}", [LABELS[label] for label in kinds], json.dumps([part, segments])
+            first = k + 1
+
+
 def fit_segments(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                  max_rows: int = TRAIN_ROWS) -> SegmentModel:
     """Train on what the patterns recognise in a sample of the texts that hold a digit or @.
 
-    Stretches of up to 60 characters count, the first 20 of a text. Without any, the model
-    finds nothing.
+    All stretches of these texts count. Those that features cannot tell apart are one example,
+    whose place in the choice is the least hash of their places, so that frequent ones are likely
+    but not certain to be chosen. Without any, the model finds nothing.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.col("text").rlike("[0-9@]"))
 
     def start():
         return lambda texts: pd.DataFrame({"found": [
-            [t[a:b] for a, b in stretches(t) if b - a <= 60][:20] for t in texts]})
+            [dict(zip(("seen", "kinds", "example"), x)) for a, b in stretches(t) for x in _examples(t[a:b])] for t in texts]})
 
     train = bounded_sample(rows, "id", max_rows)
-    train = with_fields(train, per_text(train["text"], "found array<string>", start), ["found"])
-    seen: Counter = Counter()
-    for row in train.select(F.explode("found").alias("found")).groupBy("found").count().toPandas().itertuples():
-        gold = _example(row.found, pattern_spans(row.found))
-        if gold is not None:
-            seen[_generic(_TOKEN.findall(row.found)), tuple(gold)] += row.count
-    examples = sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:TRAIN_EXAMPLES]
+    schema = "found array<struct<seen: string, kinds: array<string>, example: string>>"
+    train = with_fields(train, per_text(train["text"], schema, start), ["found"])
+    train = train.select("id", F.posexplode("found").alias("at", "found")).groupBy("found.seen", "found.kinds").agg(
+        F.min("found.example").alias("example"), F.count("*").alias("n"), F.min(F.xxhash64("id", "at")).alias("place"))
+    train = written(train, "stretches")
+    chosen = [train.filter(F.array_contains("kinds", kind)).orderBy("place", "seen").limit(TRAIN_EXAMPLES) for kind in LABELS]
+    examples = {r.example: r.n for r in reduce(DataFrame.unionAll, chosen).orderBy("place", "seen").collect()}
     model = SegmentModel()
-    model.fit([x for x, _ in examples], [n for _, n in examples])
+    model.fit([(tuple(tokens), gold) for tokens, gold in map(json.loads, examples)], list(examples.values()))
     return model
 
 

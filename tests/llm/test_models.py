@@ -1,5 +1,6 @@
 """Classifiers by held-out accuracy, vector search by recall, personal data by plain patterns."""
 
+import itertools
 import random
 import re
 
@@ -96,3 +97,15 @@ def test_personal_data_is_masked(spark, sf_mid):
     assert clean.columns == docs.columns
     assert texts[1] == "write <email> or <phone>" and texts[2] == "from <ip> to"
     assert texts[3] is None and texts[4] == "" and texts[5] == rows[4][1]
+
+
+def test_rare_kinds_are_learned_among_many_plain_numbers(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(pii_segments.SegmentModel, "fit", lambda self, examples, counts: given.extend(examples))
+    marks = ["".join(m) for m in itertools.product("#%&=~^", repeat=4)]
+    # Made-up texts: frequent plain numbers in many shapes, then single addresses and cards.
+    texts = [" words ".join(f"1{m}2" for m in marks[i:i + 50]) for i in range(0, 1000, 50)] * 2
+    texts += [f"{texts[0]} from 10.0.0.{i}" for i in range(3)] + [f"{texts[0]} paid 4111 1111 1111 1111", f"{texts[0]} a.b@c.example"]
+    pii_segments.fit_segments(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert {pii_segments.LABELS[label] for _, gold in given for *_, label in gold} == {"none", "email", "ip", "card"}
+    assert len(given) <= len(pii_segments.LABELS) * pii_segments.TRAIN_EXAMPLES
