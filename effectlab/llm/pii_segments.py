@@ -39,6 +39,9 @@ EXAMPLE_TOKENS = 40
 # then widened to the left, up to white space. Elsewhere there is nothing to decide.
 _STRETCH = re.compile(r"[0-9@]\S*+(?: [^\s0-9@]{0,3}[0-9]\S*+)*+")
 _TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|(?:(?![A-Za-z])[^\W\d_])+|.", re.DOTALL)
+# Shapes of letters and digits side by side.
+_WORD = re.compile("[a9]+")
+_JOINS = frozenset("@._%+-")
 
 
 def stretches(text: str) -> list[tuple[int, int]]:
@@ -57,13 +60,24 @@ def _shape(token: str) -> str:
     return str(min(len(token), 20)) if token[0] in "0123456789" else "a" if token[0].isalpha() else token[0]
 
 
+def _cuts(shapes: tuple[str, ...], i: int) -> bool:
+    """Whether letters of two scripts meet at this place, so that it is inside a word."""
+    return 0 < i < len(shapes) and shapes[i - 1] == shapes[i] == "a"
+
+
 def _features(tokens: tuple[str, ...], shapes: tuple[str, ...], i: int, j: int) -> tuple[str, ...]:
     """Descriptions of the segment of tokens i to j."""
     inside = shapes[i:j]
     digits = sum(int(s) for s in inside if s.isdecimal())
     kinds = "".join("9" if s.isdecimal() else s for s in inside)
-    found = [f"digits {min(digits, 20)}", f"marks {''.join(sorted(set(kinds)))}", f"first {kinds[0]}", f"last {kinds[-1]}",
-             f"before {shapes[i - 1][0] if i else ''} {kinds[0]}", f"after {kinds[-1]} {shapes[j][0] if j < len(shapes) else ''}"]
+    before, after = shapes[i - 1][0] if i else "", shapes[j][0] if j < len(shapes) else ""
+    size = f"digits {min(digits, 20)}"
+    if "@" in inside:  # words of letters, digits or both are alike here, and so are marks around that end an address
+        kinds = _WORD.sub("a", kinds)
+        size = "address" if "@" in inside[1:-1] and kinds[-1] in "a-" and not _cuts(shapes, i) and not _cuts(shapes, j) else "no address"
+        before, after = (c if c in _JOINS or c.isalnum() else "" for c in (before, after))
+    found = [size, f"marks {''.join(sorted(set(kinds)))}", f"first {kinds[0]}", f"last {kinds[-1]}",
+             f"before {before} {kinds[0]}", f"after {kinds[-1]} {after}"]
     if kinds == "9.9.9.9":
         found.append(f"address {is_ip(''.join(tokens[i:j]))}")
     elif 16 <= digits <= 19 and not set(kinds) - set("9 -"):
@@ -107,10 +121,13 @@ class SegmentModel:
         self.steps = np.zeros((len(LABELS), len(LABELS)))
 
     def _score(self, features: tuple[str, ...], single: bool) -> np.ndarray:
-        """By label; only a single token can be none, and only a segment with a digit anything else."""
+        """By label; only a single token can be none. A segment with text on both sides of an @ can
+        be an e-mail address, with or without digits; the other kinds need a digit and hold no @."""
         score = sum((self.weights[f] for f in features if f in self.weights), np.zeros(len(LABELS)))
-        if features[0] == "digits 0":
+        if features[0] in ("digits 0", "no address"):
             score[1:] = -np.inf
+        elif features[0] == "address":
+            score[[k for k, label in enumerate(LABELS) if label not in ("none", "email")]] = -np.inf
         return score if single else np.r_[-np.inf, score[1:]]
 
     def fit(self, examples: list[tuple[tuple[str, ...], list[tuple[int, int, int]]]], counts: list[int], *,
@@ -153,6 +170,7 @@ class SegmentModel:
                     last = label
                     for f in found[i, j]:
                         slopes[f][label] += 1
+                turns[0] = turns[:, 0] = 0  # features describe what is beside a segment, also where no example has it
                 weight = 1 + np.log(count)
                 self.steps += 0.05 * weight * turns
                 for f, slope in slopes.items():
@@ -187,15 +205,18 @@ def _through(scores: np.ndarray, steps: np.ndarray) -> np.ndarray:
 
 
 def _example(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, int, int]] | None:
-    """The segmentation that marks these spans; None where one cuts through a token."""
+    """The segmentation that marks these spans; None where one cuts through a token, or an address through a word."""
     at, place = 0, {0: 0}
     tokens = _TOKEN.findall(text)
     for k, t in enumerate(tokens):
         place[at := at + len(t)] = k + 1
+    shapes = tuple(map(_shape, tokens))
     gold, free = [], 0
     for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
         if start not in place or end not in place or place[end] - place[start] > MAX_TOKENS:
             return None
+        if kind == "email" and (_cuts(shapes, place[start]) or _cuts(shapes, place[end])):
+            return None
         if place[start] >= free:
             gold += [(k, k + 1, 0) for k in range(free, place[start])]
             gold.append((place[start], free := place[end], LABELS.index(kind)))

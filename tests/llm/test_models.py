@@ -109,3 +109,14 @@ def test_rare_kinds_are_learned_among_many_plain_numbers(spark, monkeypatch):
     pii_segments.fit_segments(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
     assert {pii_segments.LABELS[label] for _, gold in given for *_, label in gold} == {"none", "email", "ip", "card"}
     assert len(given) <= len(pii_segments.LABELS) * pii_segments.TRAIN_EXAMPLES
+
+
+def test_addresses_without_digits_that_patterns_miss(spark):
+    # Made-up addresses.
+    texts = [f"{a} write to {b}{i}@mail.example.{c} {d}" for i, (a, b, c, d) in enumerate(itertools.product(
+        ["12 pages", "we"], ["jo.do", "ann"], ["org", "com"], ["", "or call 12 34"]))]
+    finder = pii_segments.Finder(pii_segments.fit_segments(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    for text, address in (("write jane@exämple.org now", "jane@exämple.org"), ("(jane.doe@ücher.example), ok", "jane.doe@ücher.example")):
+        assert pattern_spans(text) == []
+        assert pii_segments.masked(text, finder.find(text)) == text.replace(address, "<email>")
+    assert finder.find("see @home or a @ b") == []
