@@ -44,8 +44,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encodes the texts as token ids and decodes them again, for comparison."""
-    return with_round_trip(docs).select("doc_id", "source", "n_tokens", "ids", "decoded")
+    """Encodes the texts as token ids and decodes them again to readable text, for comparison."""
+    return with_round_trip(docs, readable=True).select("doc_id", "source", "n_tokens", "ids", "decoded")
 
 
 STAGES = [

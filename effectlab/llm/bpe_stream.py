@@ -18,7 +18,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,8 @@ from effectlab.llm.common import per_text, with_fields
 
 #: Distinct strings between white space whose ids a worker process remembers.
 CACHE_WORDS = 400_000
+#: Ids that are decoded at once.
+DECODED_IDS = 65_536
 _NONE = 1 << 62
 
 
@@ -153,35 +155,48 @@ class Vocabulary:
                 out.append(ids)
         return b"".join(out)
 
-    def decode(self, ids: bytes) -> str:
-        """The library's text of ids: without a decoder in the file, tokens joined by spaces."""
-        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    @cached_property
+    def token_names(self) -> dict[int, tuple[bytes, bool]]:
+        """Each id's token as the file writes it, in UTF-8; a space follows every one."""
+        return {i: (t.encode() + b" ", True) for i, t in self.tokens.items()}
+
+    @cached_property
+    def token_bytes(self) -> dict[int, tuple[bytes, bool]]:
+        """The bytes of text that each id stands for, with a space if a word ends there, and whether it does."""
+        byte, found = {c: b for b, c in self.characters.items()}, {}
+        for i, t in self.tokens.items():
+            ends = t in self.special or t.endswith(self.end)
+            text = t.encode() if t in self.special else bytes(map(byte.__getitem__, t.removesuffix(self.end)))
+            found[i] = text + b" " * ends, ends
+        return found
+
+    def decode(self, ids: bytes, *, readable: bool = False) -> str:
+        """The text of ids, piece by piece through a TextStream."""
+        stream, numbers = TextStream(self, readable=readable), np.frombuffer(ids, "<u4")
+        parts = [stream.feed(numbers[i:i + DECODED_IDS].tolist()) for i in range(0, len(numbers), DECODED_IDS)]
+        return "".join([*parts, stream.close()])
 
 
 class TextStream:
-    """Turns ids into readable text as they arrive.
+    """Turns ids into text as they arrive.
 
-    The state is the bytes of an unfinished character and whether a word has just ended; a space
-    is put between words, and bytes that are not UTF-8 become U+FFFD.
+    Readable text has a space between words, and U+FFFD for bytes that are not UTF-8. Otherwise
+    it is the library's text for a file without a decoder: tokens joined by spaces. The state is
+    the bytes of an unfinished character and whether a space comes before the next token.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        self.bytes_of = {c: b for b, c in vocabulary.characters.items()}
+    def __init__(self, vocabulary: Vocabulary, *, readable: bool = True):
+        self.parts = vocabulary.token_bytes if readable else vocabulary.token_names
         self.utf8 = codecs.getincrementaldecoder("utf-8")("replace")
         self.between = False
 
     def feed(self, ids: Iterable[int]) -> str:
-        out = []
-        for i in ids:
-            token = self.vocabulary.tokens[i]
-            special = token in self.vocabulary.special
-            if self.between:
-                out.append(self.utf8.decode(b"", True) + " ")
-            word = token if special else token.removesuffix(self.vocabulary.end)
-            out.append(word if special else self.utf8.decode(bytes(map(self.bytes_of.__getitem__, word))))
-            self.between = special or token.endswith(self.vocabulary.end)
-        return "".join(out)
+        found = [self.parts[i] for i in ids]
+        if not found:
+            return ""
+        data = b" " * self.between + b"".join([text for text, _ in found])
+        self.between = found[-1][1]
+        return self.utf8.decode(data[:-1] if self.between else data)
 
     def close(self) -> str:
         return self.utf8.decode(b"", True)
@@ -197,9 +212,12 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def with_round_trip(docs: DataFrame, *, text_col: str = "text", path: str | None = None) -> DataFrame:
+def with_round_trip(docs: DataFrame, *, text_col: str = "text", path: str | None = None,
+                    readable: bool = False) -> DataFrame:
     """`docs` plus n_tokens, ids (little-endian 32-bit integers) and decoded text.
 
+    The text is `readable`, or as the tokenizers library decodes with the same file.
+
     A null text is encoded as an empty one, which has no ids. Special tokens written out in a
     text get their own ids. `path` must exist on every machine; by default it is the word
     vocabulary in the folder that TOKENIZER_DIR names. Columns of the same names are replaced.
@@ -211,7 +229,8 @@ def with_round_trip(docs: DataFrame, *, text_col: str = "text", path: str | None
 
         def run(texts: list[str]) -> pd.DataFrame:
             ids = [v.encode(t) for t in texts]
-            return pd.DataFrame({"n_tokens": [len(x) // 4 for x in ids], "ids": ids, "decoded": map(v.decode, ids)})
+            return pd.DataFrame({"n_tokens": [len(x) // 4 for x in ids], "ids": ids,
+                                 "decoded": [v.decode(x, readable=readable) for x in ids]})
         return run
 
     return with_fields(docs, per_text(docs[text_col], "n_tokens bigint, ids binary, decoded string", start),

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from effectlab.llm import bpe_stream, token_files
 
 ODD = ["", "  ", "a\x1cb \x1d c", "İstanbul ΑΣ ΣΑΣ", "x<|endoftext|>y <|endo", "é ́a ½ ²3", "don't WE'LL 'Sx", "日本語 😀😀",
@@ -42,6 +43,12 @@ def test_text_stream_decodes_piece_by_piece(words):
     assert "".join(stream.feed([i]) for i in ids) + stream.close() == "der öl 😀 x"
 
 
+def test_pipeline_decodes_to_readable_text(spark):
+    docs = spark.createDataFrame([(1, "s", "Der  Öl 😀\nx"), (2, "s", None), (3, "s", "wort " * 70_000)], "doc_id int, source string, text string")
+    got = {r.doc_id: r.decoded for r in corpus_pipeline.encoded_documents(spark, docs, "").collect()}
+    assert got == {1: "der öl 😀 x", 2: "", 3: ("wort " * 70_000).strip()}
+
+
 def test_packing_round_trip():
     rng = np.random.default_rng(0)
     for width in (1, 5, 13, 16, 17, 32):
