@@ -702,12 +702,25 @@ def stream_export_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.rows()
 
 
+def _streamed_changes(spark: SparkSession, source_dir: str) -> tuple[EventStream, ChangeFeedIngest, DataFrame]:
+    """Both streams after reading what has arrived, and the written report on every correction."""
+    inputs = [table_path(source_dir, t) for t in (P.EVENTS, P.CHANGES)]
+    store = TableStore.for_inputs(spark, "streamed-changes", inputs)
+    events, feed = _event_stream(spark, source_dir), ChangeFeedIngest(spark, inputs[1])
+    feed.run()
+    return events, feed, store.table("change_outcomes", lambda: feed.outcomes(events.current()))
+
+
+def streamed_change_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every streamed correction, orphan and stale ones included."""
+    return _streamed_changes(spark, source_dir)[2]
+
+
 def stream_apply_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events and corrections both read as streams; the merged current table equals the
-    batch merge however the two arrive."""
-    events = _event_stream(spark, source_dir)
-    feed = ChangeFeedIngest(spark, table_path(source_dir, P.CHANGES))
-    feed.run()
+    batch merge however the two arrive. Orphan and stale corrections are skipped and written
+    to a report."""
+    events, feed, _ = _streamed_changes(spark, source_dir)
     return changes.apply_changes(events.current(), feed.changes())
 
 
