@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from effectlab.llm.common import bounded_sample, written
+from effectlab.operators.joins import lookup_join
 
 #: Labelled URLs that the trees are fitted on, chosen by a hash of the URL if there are more.
 TRAIN_ROWS = 20_000
@@ -48,6 +49,11 @@ def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
+def suffix_of(host: str) -> Column:
+    """What follows the last dot of a host."""
+    return F.substring_index(host, ".", -1)
+
+
 def with_lexical_features(urls: DataFrame) -> DataFrame:
     """`urls` (url, host, path) plus the features that a URL has by itself, and its suffix."""
     text = F.coalesce(F.col("url"), F.lit(""))
@@ -62,7 +68,7 @@ def with_lexical_features(urls: DataFrame) -> DataFrame:
         F.regexp_count("host", F.lit("[^.]+")).alias("host_labels"),
         (F.regexp_count(text, F.lit("[0-9]")) / n).alias("digit_share"), entropy.alias("entropy"),
         F.regexp_count(F.regexp_extract(text, r"(?s)\?([^#]*)", 1), F.lit("[^&]+")).alias("parameters"),
-        F.substring_index("host", ".", -1).alias("suffix"))
+        suffix_of("host").alias("suffix"))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], *, url_col: str = "url", max_rows: int = TRAIN_ROWS) -> DataFrame:
@@ -70,7 +76,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], *, url_col: str = "url
 
     A rule's verdict stands; other URLs get that of the trees, whose probability is `blocked`.
     Null and empty URLs are judged like any other. If the rules cover no URL, all are allowed.
-    Suffix statistics come from one half of the labelled URLs and the trees from the other, so
+    Suffix statistics come from one half of all labelled URLs and the trees from the other, so
     that the trees learn how far the statistics can be trusted. Columns of these names are replaced.
     """
     added = {"host", "path", "rule", "verdict", "blocked"}
@@ -83,19 +89,20 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], *, url_col: str = "url
     for rule in rules:
         by_rule = F.when(F.col("rule") == rule.place, rule.blocks).otherwise(by_rule)
 
-    labelled = bounded_sample(urls.filter("rule is not null").select("url", "host", "path", by_rule.cast("double").alias("label")),
-                              "url", max_rows)
-    labelled = written(with_lexical_features(labelled).withColumn("half", F.pmod(F.xxhash64("url"), F.lit(2))).coalesce(4), "urls")
-    # At most one row for each URL of the sample.
-    suffixes = F.broadcast(written(labelled.filter("half = 0").groupBy("suffix").agg(
+    labelled = urls.filter("rule is not null").select("url", "host", "path", by_rule.cast("double").alias("label"))
+    half = F.pmod(F.xxhash64("url"), F.lit(2))
+    suffixes = written(labelled.filter(half == 0).groupBy(suffix_of("host").alias("suffix")).agg(
         ((F.sum("label") + 0.5) / (F.count("*") + 1)).alias("suffix_blocked"),
-        F.count("*").cast("double").alias("suffix_count")), "suffixes"))
+        F.count("*").cast("double").alias("suffix_count")), "suffixes")
+    n_suffixes = suffixes.count()
 
     def assembled(rows: DataFrame) -> DataFrame:
-        filled = rows.join(suffixes, "suffix", "left").fillna({"suffix_blocked": 0.5, "suffix_count": 0.0})
+        filled = lookup_join(rows, suffixes, "suffix", {c: c for c in ("suffix_blocked", "suffix_count")}, level="suffix",
+                             table_rows=n_suffixes).fillna({"suffix_blocked": 0.5, "suffix_count": 0.0})
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(filled)
 
-    train = written(assembled(labelled.filter("half = 1")).select("features", "label").coalesce(1), "url-features")
+    sample = written(with_lexical_features(bounded_sample(labelled.filter(half == 1), "url", max_rows)).coalesce(4), "urls")
+    train = written(assembled(sample).select("features", "label").coalesce(1), "url-features")
     scored = assembled(with_lexical_features(urls))
     if train.isEmpty():
         scored = scored.withColumn("blocked", F.lit(0.0))

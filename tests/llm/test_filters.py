@@ -84,3 +84,14 @@ def test_trees_learn_from_ruled_urls(spark):
     rules = (url_filter.Rule("bad.org/", True), url_filter.Rule("good.org/", False))
     got = url_filter.judge_urls(pages, rules).filter("rule is null").collect()
     assert len(got) == 400 and sum((r.verdict == "block") == r.bad for r in got) >= 380
+
+
+def test_rare_suffixes_keep_their_statistics_in_large_tables(spark):
+    rng = random.Random(4)  # made-up addresses that differ in their suffix only
+    sizes = {"aa": 400, "bb": 600, "cc": 800, "dd": 1000, "ee": 20, "ff": 20}
+    urls = [f"http://ruled.{s}/{_prose(rng, 1)}{i}" for s, n in sizes.items() for i in range(n)]
+    urls += [f"http://other.{s}/{_prose(rng, 1)}{i}" for s in ("ee", "ff") for i in range(20)]
+    rules = tuple(url_filter.Rule(f"ruled.{s}/", s in ("bb", "dd", "ff")) for s in sizes)
+    got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), rules, max_rows=300)
+    verdicts = {(r.host, r.verdict) for r in got.filter("rule is null").collect()}
+    assert verdicts == {("other.ee", "allow"), ("other.ff", "block")}
