@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effectlab.llm import bpe_stream, byte_cnn, mixing, multi_index, nb_svm, pii_segments, quality_rules, simhash, token_files, url_filter
-from effectlab.llm.common import bounded_sample
+from effectlab.llm import (ball_codes, bpe_stream, byte_cnn, mixing, multi_index, nb_svm, pii_segments, quality_rules,
+                           recompression, simhash, token_files, url_filter)
+from effectlab.llm.common import bounded_sample, written
+from effectlab.operators.joins import lookup_join
 from effectlab.session import checkpoint_root
 from effectlab.sources.tables import read_table
 
@@ -114,3 +117,21 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every page's URL is allowed or blocked, by the rules or else by the trees."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "blocked")
+
+
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of 20 words or more that also start earlier, and a
+    digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return recompression.drop_repeated_passages(docs, window=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of every vector, with its error and that of all vectors with the same label."""
+    coded, codebooks = ball_codes.encode_vectors(read_table(spark, folder, "embeddings"), parts=4, entries=256, rounds=4)
+    coded = written(coded.select("vec_id", "label", "code", "error"), "vector-codes")
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return lookup_join(coded, by_label, "label", {"label_error": "label_error"}, level="label").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
