@@ -193,13 +193,13 @@ def _first_places(texts: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             shared = _column(batch, "marks")
             for start, some in _text_slices(batch):
-                own = shared[start:start + len(some)]
-                for number, (at, found, short) in enumerate(_marked_windows(some, own, window), start):
-                    _, earliest = np.unique(found, return_index=True)
-                    yield pa.record_batch([
-                        pa.array(found[earliest]), pa.array(short[earliest].astype(np.int32)),
-                        batch.column("id").take(pa.array(np.full(len(earliest), number))),
-                        pa.array(at[earliest].astype(np.int32))], names=["hash", "short", "id", "start"])
+                found = []
+                for number, (at, whole, short) in enumerate(_marked_windows(some, shared[start:start + len(some)], window), start):
+                    _, earliest = np.unique(whole, return_index=True)
+                    found.append((whole[earliest], short[earliest], at[earliest], np.full(len(earliest), number)))
+                whole, short, at, number = (np.concatenate(x) for x in zip(*found))
+                yield pa.record_batch([pa.array(whole), pa.array(short.astype(np.int32)), batch.column("id").take(pa.array(number)),
+                                       pa.array(at.astype(np.int32))], names=["hash", "short", "id", "start"])
 
     kind = texts.schema["id"].dataType.simpleString()
     places = texts.select("id", "text", "marks").mapInArrow(rows, f"hash bigint, short int, id {kind}, start int")
