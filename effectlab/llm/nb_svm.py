@@ -89,7 +89,7 @@ class QualityModel:
 
 def fit_quality(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
                 max_rows: int = TRAIN_ROWS) -> QualityModel:
-    """Fit on texts labelled 1 (good) or 0; rows without a label are left out."""
+    """Fit on texts labelled 1 (good) or 0; rows without a label are left out, null texts count as empty."""
     rows = labelled.filter(F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("good"))
 
@@ -99,11 +99,16 @@ def fit_quality(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str =
     train = bounded_sample(rows, "id", max_rows)
     train = with_fields(train, per_text(train["text"], "found array<int>", start), ["found"])
     train = train.select("id", "good", "found").toPandas().sort_values("id", kind="stable")
-    return QualityModel([np.asarray(x) for x in train["found"]], train["good"].to_numpy(int))
+    # An empty text has no trigram; an empty list alone would become an array of floats.
+    return QualityModel([np.asarray(x, np.int32) for x in train["found"]], train["good"].to_numpy(int))
 
 
 def with_score(docs: DataFrame, model: QualityModel, *, text_col: str = "text") -> DataFrame:
-    """`docs` plus `score`, how likely each whole text is good; a null text scores as an empty one."""
+    """`docs` plus `score`, how likely each whole text is good.
+
+    A null text scores as an empty one, texts of any length are read in full, equal texts score
+    alike, and an empty table gives an empty one. Other columns are kept; one called score is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():

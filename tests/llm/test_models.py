@@ -36,6 +36,30 @@ def test_quality_of_held_out_texts(spark, sf_mid):
     odd = spark.createDataFrame([(None,), ("",), ("é" * 50_000,)], "text string")
     assert all(0 <= r.score <= 1 for r in nb_svm.with_score(odd, model).collect())
     assert nb_svm.fit_quality(docs.limit(0)).score("any text") == 0.5
+    labelled = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "good words", 1), (4, "more good words", 1)],
+                                     "doc_id int, text string, quality int")
+    assert spark.conf.get("spark.sql.execution.arrow.pyspark.enabled") == "false"
+    few = nb_svm.fit_quality(labelled)
+    assert few.score("good words") > 0.5 > few.score("")
+
+
+def test_dual_solver_against_plain_descent():
+    make = np.random.default_rng(1)
+    points, good = make.normal(size=(60, 4)), make.integers(0, 2, 60)
+    weights = nb_svm.fit_hinge([np.arange(4)] * 60, list(points), good, 4, passes=2000, tolerance=1e-9)
+
+    def loss(w):
+        return w @ w / 2 + np.maximum(0, 1 - np.where(good, 1, -1) * (points @ w)).sum()
+
+    assert all(loss(weights) <= loss(weights + make.normal(scale=s, size=4)) for s in (1, 0.1, 0.01, 1e-3) for _ in range(200))
+
+
+def test_every_language_is_learned(spark, monkeypatch):
+    # Made-up texts in three scripts, one of them rare.
+    texts = [("de", "der die das und ")] * 300 + [("ru", "это так и вот ")] * 300 + [("el", "αυτό είναι ένα ")] * 3
+    docs = spark.createDataFrame([(i, x, t * 40) for i, (x, t) in enumerate(texts)], "doc_id int, lang string, text string")
+    network = byte_cnn.fit_languages(docs, max_rows=60)
+    assert network.languages == ["de", "el", "ru"]
 
 
 def test_neighbours(spark):
@@ -58,6 +82,11 @@ def test_neighbours(spark):
             assert query in (0, 100, 200, 300) and found.vec_id.tolist() == best.tolist()
         hits += len(set(best) & set(found.vec_id))
     assert hits >= 0.9 * 300
+    exact = multi_index.nearest_neighbours(table, F.col("vec_id") % 100 == 0, k=10, visit_share=1.0).toPandas()
+    for query, found in exact.groupby("query_id"):
+        distance = np.sqrt(((vectors - vectors[query]) ** 2).sum(1))
+        distance[query] = np.inf
+        assert found.sort_values("rank").vec_id.tolist() == np.lexsort((np.arange(3000), distance))[:10].tolist()
     assert multi_index.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
