@@ -8,21 +8,23 @@ languages. A text's probabilities are the mean over all of its windows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effectlab.llm.common import bounded_sample, per_text, with_fields
+from effectlab.llm.common import per_text, with_fields, written
+from effectlab.operators.joins import lookup_join
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-#: Labelled texts that the network is trained on, chosen by a hash of their ids if there are more.
+#: Labelled texts that the network is trained on, equally many of each language that has them.
 TRAIN_ROWS = 3_000
-#: Windows of a training text, evenly spaced, so that long texts do not outweigh the rest.
-TRAIN_WINDOWS = 3
+#: Windows of these texts that it is trained on, drawn from all of their windows.
+TRAIN_WINDOWS = 9_000
 #: Windows that go through the network at once.
 BATCH = 64
 #: Language of a text that is null or has no letter.
@@ -111,19 +113,26 @@ def fit_languages(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str
                   max_rows: int = TRAIN_ROWS) -> ByteNetwork:
     """Train on texts with a language; rows without either are left out.
 
-    Without any row, the network knows only UNKNOWN.
+    Each language gives up to an equal share of `max_rows` texts, chosen by a hash of their ids, so that rare
+    ones are learned too. Without any row, the network knows only UNKNOWN.
     """
     rows = labelled.filter(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("lang"))
 
-    def spaced(text: str) -> bytes:
+    counts = written(rows.groupBy("lang").count(), "languages")
+    each = max(1, max_rows // max(1, counts.count()))
+    ticket = F.pmod(F.xxhash64(F.col("id").cast("string"), F.lit("sample")), F.lit(2**32)) / 2**32
+    train = lookup_join(rows, counts, "lang", {"count": "n_texts"}, level="lang").filter(ticket * F.col("n_texts") < each)
+    total = train.agg(F.sum(F.greatest(F.ceil(F.octet_length("text") / WINDOW), F.lit(1)))).first()[0] or 1
+
+    def drawn(text: str) -> bytes:
         found = windows(text)
-        return found[np.unique(np.linspace(0, len(found) - 1, TRAIN_WINDOWS).astype(int))].tobytes()
+        chosen = np.random.default_rng(crc32(text.encode())).random(len(found)) * total < TRAIN_WINDOWS
+        return found[chosen if chosen.any() else slice(1)].tobytes()
 
     def start():
-        return lambda texts: pd.DataFrame({"bytes": [spaced(t) for t in texts]})
+        return lambda texts: pd.DataFrame({"bytes": [drawn(t) for t in texts]})
 
-    train = bounded_sample(rows, "id", max_rows)
     train = with_fields(train, per_text(train["text"], "bytes binary", start), ["bytes"])
     train = train.select("id", "lang", "bytes").toPandas().sort_values(["id", "lang"], kind="stable")
     languages = sorted(set(train["lang"]))
@@ -135,7 +144,11 @@ def fit_languages(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str
 
 
 def with_language(docs: DataFrame, network: ByteNetwork, *, text_col: str = "text") -> DataFrame:
-    """`docs` plus `lang_pred` and its probability `score`, from all windows of each text."""
+    """`docs` plus `lang_pred` and its probability `score`, from all windows of each text.
+
+    Null texts and texts without a letter are UNKNOWN with score 0. Equal texts get equal results, and an
+    empty table gives an empty one. Other columns are kept; ones called lang_pred or score are replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def start():

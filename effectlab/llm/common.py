@@ -90,8 +90,17 @@ def per_text(text: Column, schema: str, start: Callable[[], Callable[[list[str]]
     return run.asNondeterministic()(text)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with as many underscores behind it as make it differ from every column of `df`."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_fields(df: DataFrame, struct: Column, fields: list[str]) -> DataFrame:
     """`df` plus the named fields of a struct column; columns of the same names are replaced."""
     kept = [c for c in df.columns if c.lower() not in {f.lower() for f in fields}]
-    return (df.select(*[df[c] for c in kept], struct.alias("_fields"))
-            .select(*[F.col(f"`{c}`") for c in kept], *[F.col("_fields")[f].alias(f) for f in fields]))
+    name = free_name(df, "fields")
+    return (df.select(*[df[c] for c in kept], struct.alias(name))
+            .select(*[F.col(f"`{c}`") for c in kept], *[F.col(name)[f].alias(f) for f in fields]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from effectlab.llm.common import written
+from effectlab.llm.common import free_name, written
 from effectlab.operators.joins import lookup_join
 
 #: A word is a run of characters other than ASCII white space.
@@ -48,6 +48,8 @@ def with_copies(docs: DataFrame, weights: tuple[float, ...], *, text_col: str =
     to the target, in the best of DRAWS draws, because a few long documents can otherwise
     outweigh the rest. Reruns agree.
     A source without words has target 0 and is not taken. Columns of the same names are replaced.
+    A null text has no words; texts of any length are counted in full; rows that share an id are all taken
+    equally often; an empty table gives an empty one.
     """
     added = {"size", "source_size", "target", "copies"}
 
@@ -74,10 +76,10 @@ def with_copies(docs: DataFrame, weights: tuple[float, ...], *, text_col: str =
         "source", "best.draw", F.when(F.col("best.off") < F.col("missing"), F.col("best.bar")).otherwise(0).alias("bar"))
     table = targets.join(bars.select(F.col("source").alias("_source"), "draw", "bar"),
                          F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    names = {"source_size": "source_size", "target": "target", "whole": "_whole", "draw": "_draw", "bar": "_bar"}
+    whole, draw, bar = (free_name(sized, name) for name in ("whole", "draw", "bar"))
+    names = {"source_size": "source_size", "target": "target", "whole": whole, "draw": draw, "bar": bar}
     joined = lookup_join(sized, table, source_col, names, level="source")
-    return joined.withColumn("copies", (F.col("_whole") + (ticket("_draw") < F.col("_bar")).cast("int")).cast("int")).drop(
-        "_whole", "_draw", "_bar")
+    return joined.withColumn("copies", (F.col(whole) + (ticket(draw) < F.col(bar)).cast("int")).cast("int")).drop(whole, draw, bar)
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...], **options: object) -> DataFrame:

@@ -23,7 +23,7 @@ from effectlab.llm.common import bounded_sample, ship_library, written
 CENTROIDS = 128
 #: Vectors that the centroids are fitted on, chosen by a hash of their ids if there are more.
 TRAIN_ROWS = 10_000
-#: A query's cells hold this share of all vectors, and at least so many.
+#: Unless told otherwise, a query's cells hold this share of all vectors, and at least so many.
 VISIT_SHARE, VISIT_ROWS = 0.5, 1_000
 #: Queries sent to every task at once; more take further passes over the index.
 QUERY_BLOCK = 20_000
@@ -123,21 +123,22 @@ class Nearest:
         return self.held[0]
 
 
-def search(index: DataFrame, cells: Cells, queries: DataFrame, k: int) -> DataFrame:
+def search(index: DataFrame, cells: Cells, queries: DataFrame, k: int, visit_share: float = VISIT_SHARE) -> DataFrame:
     """(query_id, vec_id, score): nearest visited vectors of each query, k or more per query.
 
     `queries` has the columns id and vector. They are sent to all tasks in blocks of bounded
     size; each task ranks its cells' entries for the queries that visit them.
     """
-    wanted = max(VISIT_ROWS, int(VISIT_SHARE * cells.counts.sum()))
+    wanted = max(VISIT_ROWS, int(visit_share * cells.counts.sum()))
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            reach = [cells.reach(a, b, wanted) for a, b in zip(*cells.distances(_vectors(batch)))]
+            reach = [np.inf if visit_share >= 1 else cells.reach(a, b, wanted) for a, b in zip(*cells.distances(_vectors(batch)))]
             yield pa.record_batch([*batch.columns, pa.array(reach, pa.float64())], names=["id", "vector", "reach"])
 
     kind = queries.schema["vector"].dataType.simpleString()
-    planned = written(queries.repartition("id").mapInArrow(plan, f"id bigint, vector {kind}, reach double"), "queries")
+    tasks = queries.sparkSession.sparkContext.defaultParallelism
+    planned = written(queries.repartition(tasks, "id").mapInArrow(plan, f"id bigint, vector {kind}, reach double"), "queries")
     blocks = max(1, -(-planned.count() // QUERY_BLOCK))
     found = None
     for block in range(blocks):
@@ -173,15 +174,18 @@ def search(index: DataFrame, cells: Cells, queries: DataFrame, k: int) -> DataFr
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, *, id_col: str = "vec_id",
-                       vector_col: str = "embedding") -> DataFrame:
+                       vector_col: str = "embedding", visit_share: float = VISIT_SHARE) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest other vectors found for each query.
 
+    A query visits the cells nearest to it until they hold `visit_share` of all vectors; with 1 it visits
+    all, and the result is exact.
+
     `is_query` is a condition on the table's columns that picks the queries. Score is the
     Euclidean distance in double precision; ties go to the smaller id; fewer rows come out where
     there are fewer other vectors. Left out are rows without an id and vectors that are null,
     zero, hold null or non-finite numbers, or differ in length from most others. Repeated rows count once. Of
     equal vectors, only the k + 1 with the smallest ids can be among the nearest, so only those
-    are indexed.
+    are indexed. An empty table gives an empty result.
     """
     ship_library(vectors.sparkSession)
     usable = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -197,6 +201,6 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, *, id_
     entries = written(rows.select("id", "vector", place.alias("place")).filter(F.col("place") <= k + 1)
                       .select("id", "vector"), "distinct-vectors")
     index, cells = build_index(entries)
-    found = search(index, cells, rows.filter("query").select("id", "vector"), k)
+    found = search(index, cells, rows.filter("query").select("id", "vector"), k, visit_share)
     order = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", order).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effectlab.llm.common import bounded_sample, per_text, with_fields, written
+from effectlab.llm.common import bounded_sample, free_name, per_text, with_fields, written
 from effectlab.llm.pii_patterns import KINDS, is_card, is_ip, pattern_spans
 
 #: No personal data, then the kinds.
@@ -313,7 +313,11 @@ def masked(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
 
 
 def mask_personal_data(docs: DataFrame, model: SegmentModel, *, text_col: str = "text") -> DataFrame:
-    """`docs` with the personal data in its texts masked; null texts stay null."""
+    """`docs` with the personal data in its texts masked.
+
+    Null texts stay null and empty ones empty; texts of any length are searched in full, and equal
+    ones masked alike. Other columns are kept, whatever their names; an empty table gives an empty one.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
@@ -321,6 +325,7 @@ def mask_personal_data(docs: DataFrame, model: SegmentModel, *, text_col: str =
         return lambda texts: pd.DataFrame({"clean": [masked(t, finder.find(t)) for t in texts]})
 
     clean = per_text(docs[text_col], "clean string", start)
-    packed = docs.select(*[docs[c] for c in docs.columns], clean.alias("_clean"))
-    return packed.select(*[F.when(packed[c].isNotNull(), F.col("_clean.clean")).alias(c)
+    name = free_name(docs, "masked")
+    packed = docs.select(*[docs[c] for c in docs.columns], clean.alias(name))
+    return packed.select(*[F.when(packed[c].isNotNull(), F.col(name)["clean"]).alias(c)
                            if c == text_col else packed[c] for c in docs.columns])
