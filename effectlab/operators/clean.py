@@ -19,7 +19,7 @@ class CleanSpec:
     reaches `target_limit` are cut (there is no lower bound).
     """
 
-    id_column: str
+    id_column: str | tuple[str, ...]
     target: str
     text_columns: tuple[str, ...]
     other_columns: tuple[str, ...]
@@ -44,7 +44,8 @@ def clean_columns(df: DataFrame, spec: CleanSpec) -> DataFrame:
             exprs.append(e.alias(c))
         else:
             exprs.append(F.col(c))
-    return df.select(F.col(spec.id_column), *exprs)
+    ids = (spec.id_column,) if isinstance(spec.id_column, str) else spec.id_column
+    return df.select(*ids, *exprs)
 
 
 def drop_incomplete(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:

@@ -31,6 +31,7 @@ HOLDOUT = "holdout"
 class Term:
     """One key of an additive model.
 
+    A term of several columns (an interaction) lists them in `columns`; `key` then is its name only.
     penalty shrinks small groups toward zero (0 gives the plain residual mean). fit_on says
     which rows the effect is fitted on: ``"train"`` or ``"holdout"``. residual_weights
     overrides the weight (default 1) with which earlier keys are subtracted in the fitting
@@ -41,6 +42,11 @@ class Term:
     penalty: float = 0.0
     fit_on: str = TRAIN
     residual_weights: tuple[tuple[str, float], ...] = ()
+    columns: tuple[str, ...] = ()
+
+    def level(self) -> Column:
+        """The row's level: the value of the key, or the values of all columns together."""
+        return F.struct(*self.columns) if self.columns else F.col(self.key)
 
     def weight_of(self, key: str) -> float:
         return dict(self.residual_weights).get(key, 1.0)
@@ -62,7 +68,10 @@ class AdditiveModel:
         out = rows
         for i, (term, table) in enumerate(zip(self.terms, self.tables)):
             n = self.table_rows[i] if self.table_rows else None
-            out = lookup_join(out, table, term.key, {"effect": f"{prefix}{i}"}, table_rows=n)
+            on = f"_level{i}" if term.columns else term.key
+            out = out.withColumn(on, term.level()) if term.columns else out
+            out = lookup_join(out, table, on, {"effect": f"{prefix}{i}"}, table_rows=n)
+            out = out.drop(on) if term.columns else out
             if self.unseen == "zero":
                 out = out.withColumn(f"{prefix}{i}", F.coalesce(F.col(f"{prefix}{i}"), F.lit(0.0)))
         return out
@@ -115,25 +124,29 @@ def mean_of(df: DataFrame, target: str) -> float | None:
 
 def fit_additive(train: DataFrame, target: str, terms: list[Term] | tuple[Term, ...], *,
                  store: TableStore, holdout: DataFrame | None = None, mu: float | None = None,
-                 unseen: str = "zero", propagate_nulls: bool = False) -> AdditiveModel:
+                 unseen: str = "zero", propagate_nulls: bool = False, after: AdditiveModel | None = None) -> AdditiveModel:
     """Fit `terms` in order on the train (or holdout) rows; see the module doc.
 
+    `after` is a model to go on from: its terms stay as they are, and `terms` are fitted to what they leave.
+
     unseen: ``"zero"`` gives a level absent from the fitting rows effect 0 when later rows
     look it up; ``"null"`` leaves it null. propagate_nulls makes an effect null when any
     residual of its level is null, instead of averaging the non-null ones.
     """
-    terms = tuple(terms)
-    keys = list(dict.fromkeys(t.key for t in terms))
+    known = list(zip(after.tables, after.table_rows or [t.count() for t in after.tables])) if after else []
+    terms = (*(after.terms if after else ()), *terms)
+    levels = list({t.key: t.level().alias(t.key) for t in terms}.values())
+    mu = after.mu if after else mu
     if mu is None:
         mu = mean_of(train, target)
     mu = float(mu) if mu is not None else None
-    sets = {TRAIN: train.select(*keys, target)}
+    sets = {TRAIN: train.select(*levels, target)}
     if holdout is not None:
-        sets[HOLDOUT] = holdout.select(*keys, target)
+        sets[HOLDOUT] = holdout.select(*levels, target)
     tables, counts = [], []
     mu_lit = F.lit(mu).cast("double")
     for i, term in enumerate(terms):
-        rows = sets[term.fit_on]
+        rows = sets[TRAIN if i < len(known) else term.fit_on]
         resid = F.col(target).cast("double") - mu_lit
         for j in range(i):
             resid = resid - F.lit(term.weight_of(terms[j].key)) * F.col(f"_e{j}")
@@ -143,8 +156,11 @@ def fit_additive(train: DataFrame, target: str, terms: list[Term] | tuple[Term,
             effect = F.when(F.count(resid) == size, effect)
         level_table = rows.groupBy(term.key).agg(effect.alias("effect"), size.alias("n")) \
             .withColumnRenamed(term.key, "level")
-        table = store.table(f"{i}_{term.key}", lambda d=level_table: d)
-        n = table.count()
+        if i < len(known):
+            table, n = known[i]
+        else:
+            table = store.table(f"{i}_{term.key}", lambda d=level_table: d)
+            n = table.count()
         tables.append(table)
         counts.append(n)
         for s in {t.fit_on for t in terms[i + 1:]}:

@@ -64,11 +64,13 @@ def _holdout_count(n, fraction: str | float | Fraction):
     return F.expr(f"({n} * {f.numerator} + {f.denominator - 1}) div {f.denominator}")
 
 
-def stratified_holdout(df: DataFrame, id_col: str, target: str, *, fraction: str | float = "0.1",
+def stratified_holdout(df: DataFrame, id_col: str | tuple[str, ...], target: str, *, fraction: str | float = "0.1",
                        seed: int | str = 1, breaks: list[float] | None = None,
                        bucket_digits: int = 4, by: tuple[str, ...] = ()) -> DataFrame:
     """All columns of `df` plus ``stratum`` (0-based) and ``is_test``.
 
+    Rows known by several columns give them all as id_col; their values are joined by colons.
+
     seed may name a column instead of giving a number, to draw several splits in one pass
     over rows repeated per seed; `by` then lists the columns (such as that seed column)
     that separate the draws.
@@ -76,7 +78,9 @@ def stratified_holdout(df: DataFrame, id_col: str, target: str, *, fraction: str
     if breaks is None:
         breaks = quantile_breaks(df, target)
     prefix = F.lit(f"{seed}:") if isinstance(seed, int) else F.concat(F.col(seed).cast("string"), F.lit(":"))
-    digest = F.md5(F.concat(prefix, F.col(id_col).cast("string")))
+    ids = (id_col,) if isinstance(id_col, str) else tuple(id_col)
+    parts = [p for c in ids for p in (F.lit(":"), F.col(c).cast("string"))][1:]
+    digest = F.md5(F.concat(prefix, *parts))
     scored = df.select("*", stratum_of(F.col(target), breaks).alias("stratum"),
                        digest.alias("_digest")).withColumn(
         "_bucket", F.substring("_digest", 1, bucket_digits))
@@ -96,7 +100,7 @@ def stratified_holdout(df: DataFrame, id_col: str, target: str, *, fraction: str
     out_cols = [c for c in df.columns] + ["stratum"]
     clear = classified.filter(F.col("_edge").isNull() | (F.col("_bucket") != F.col("_edge"))) \
         .select(*out_cols, F.coalesce(F.col("_bucket") < F.col("_edge"), F.lit(False)).alias("is_test"))
-    rank = F.row_number().over(Window.partitionBy(*strata).orderBy("_digest", id_col))
+    rank = F.row_number().over(Window.partitionBy(*strata).orderBy("_digest", *ids))
     edge = classified.filter(F.col("_bucket") == F.col("_edge")) \
         .select(*out_cols, (rank <= F.col("_need")).alias("is_test"))
     return clear.unionByName(edge)

@@ -17,12 +17,11 @@ from effectlab.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from effectlab.plans import presets as P
 from effectlab.plans.study import FatalityStudy
 from effectlab.functions.parse import parse_coordinate, parse_decimal
-from effectlab.functions.text import blank_to_null, normalize_labels
 from effectlab.sources import csv_lines
 from effectlab.sources.tables import read_table, table_path
 from effectlab.store import TableStore
 from effectlab.streaming.events import EventStream
-from effectlab.streaming.routing import ChangeFeedIngest, ExportIngest, LateEventRouter
+from effectlab.streaming.routing import ChangeFeedIngest, ExportIngest, LateEventRouter, score_exports
 
 
 def steps_to_rows(steps: list[tuple[str, str]]):
@@ -160,13 +159,16 @@ def leakage_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.col("rmse_train_fit") - F.col("rmse_holdout_fit")).alias("gap")))
 
 
-def ladder_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predictions of all ten train-fitted models for every test event."""
-    scored = FatalityStudy(spark, source_dir).ladder_scored("train")
+def ladder_rows(study: FatalityStudy) -> DataFrame:
+    """(event_id, step, fatalities, pred): predictions of all ten train-fitted models for every test event."""
     steps = F.array(*[F.struct(F.lit(i).alias("step"), F.col(f"p{i}").alias("pred"))
                       for i in range(1, 11)])
-    return rounded(scored.select(P.ID, P.TARGET, F.inline(steps))
-                   .select(P.ID, "step", P.TARGET, "pred"))
+    return study.ladder_scored("train").select(P.ID, P.TARGET, F.inline(steps)).select(P.ID, "step", P.TARGET, "pred")
+
+
+def ladder_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predictions of all ten train-fitted models for every test event."""
+    return rounded(ladder_rows(FatalityStudy(spark, source_dir)))
 
 
 def yearly_holdout_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -417,12 +419,8 @@ def score_exported_events(spark: SparkSession, source_dir: str) -> DataFrame:
     unseen level contributes 0. Scored again when the export files or the events change."""
     rows, _ = _exports(spark, source_dir)
     model = FatalityStudy(spark, source_dir).saved_model("additive")
-    keys = [blank_to_null(k).alias(k) if k != "event_type" else
-            normalize_labels(blank_to_null(k)).alias(k) for k in P.KEYS]
-    ready = rows.select("file_id", "line_no", P.ID, *keys)
     scores = TableStore.for_inputs(spark, "export_scores", [table_path(source_dir, t) for t in (P.EVENTS, P.EXPORTS)])
-    return rounded(scores.table("scored_exports", lambda: model.transform(ready).select(
-        "file_id", "line_no", P.ID, "pred")))
+    return rounded(scores.table("scored_exports", lambda: score_exports(model, rows)))
 
 
 # -- coordinates --------------------------------------------------------------------------

@@ -11,6 +11,7 @@ penalty) are the only values brought to the driver.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,21 @@ MODES = ("train", "holdout", "as_written")
 
 
 class FatalityStudy:
-    """The analysis of one conflict_events table, optionally with its corrections applied."""
+    """The analysis of one conflict_events table, optionally with its corrections applied, or of any
+    other table with its columns.
+
+    Another table is given as `events`, with the columns that tell its rows apart as `ids` and a store
+    for its stages as `base_store`.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str, *, seed: int = P.SEED,
                  fraction: str = P.HOLDOUT_FRACTION, with_changes: bool = False,
+                 events: DataFrame | None = None, ids: tuple[str, ...] = (P.ID,),
                  base_store: TableStore | None = None):
         self.spark = spark
+        self.ids = ids
+        self.spec = replace(P.CLEAN_SPEC, id_column=ids)
+        self._events = events
         self.source_dir = source_dir
         self.seed = seed
         self.fraction = fraction
@@ -76,15 +86,17 @@ class FatalityStudy:
 
     def events(self) -> DataFrame:
         """The events the model is built on."""
+        if self._events is not None:
+            return self._events
         return self.changed() if self.with_changes else self.current()
 
     # -- model table and split ----------------------------------------------------------
     def complete_rows(self) -> DataFrame:
         """Cleaned, complete rows before the outlier cut."""
-        return clean.complete_rows(self.events(), P.CLEAN_SPEC)
+        return clean.complete_rows(self.events(), self.spec)
 
     def model_table(self) -> DataFrame:
-        return self.base.table("model_table", lambda: clean.model_table(self.events(), P.CLEAN_SPEC))
+        return self.base.table("model_table", lambda: clean.model_table(self.events(), self.spec))
 
     @cached_property
     def breaks(self) -> list[float]:
@@ -93,11 +105,11 @@ class FatalityStudy:
     def split_rows(self) -> DataFrame:
         """Model table rows with stratum and is_test (written)."""
         return self.store.table("split_rows", lambda: split.stratified_holdout(
-            self.model_table(), P.ID, P.TARGET, fraction=self.fraction, seed=self.seed,
+            self.model_table(), self.ids, P.TARGET, fraction=self.fraction, seed=self.seed,
             breaks=self.breaks))
 
     def split(self) -> DataFrame:
-        return self.split_rows().select(P.ID, "stratum", "is_test")
+        return self.split_rows().select(*self.ids, "stratum", "is_test")
 
     def train(self) -> DataFrame:
         return self.split_rows().filter(~F.col("is_test"))
@@ -110,11 +122,12 @@ class FatalityStudy:
         return mean_of(self.train(), P.TARGET)
 
     # -- models -------------------------------------------------------------------------
-    def fit(self, name: str, terms, *, unseen: str = "zero", propagate_nulls: bool = False) -> AdditiveModel:
+    def fit(self, name: str, terms, *, unseen: str = "zero", propagate_nulls: bool = False,
+            after: AdditiveModel | None = None) -> AdditiveModel:
         needs_holdout = any(t.fit_on == HOLDOUT for t in terms)
         return fit_additive(self.train(), P.TARGET, terms, store=self.store.child(name),
                             holdout=self.test() if needs_holdout else None, mu=self.mu,
-                            unseen=unseen, propagate_nulls=propagate_nulls)
+                            unseen=unseen, propagate_nulls=propagate_nulls, after=after)
 
     def ladder_a(self, mode: str = "train") -> AdditiveModel:
         later = TRAIN if mode == "train" else HOLDOUT
@@ -156,10 +169,10 @@ class FatalityStudy:
     def ladder_scored(self, mode: str = "train") -> DataFrame:
         """Test rows with the predictions of the ten models, ``p1`` .. ``p10``."""
         a, b = self.ladder_a(mode), self.ladder_b(mode)
-        test = self.test().select(P.ID, *P.KEYS, P.TARGET)
+        test = self.test().select(*self.ids, *P.KEYS, P.TARGET)
         scored = b.effects(a.effects(test, "_a"), "_b")
         preds = a.step_predictions("_a") + b.step_predictions("_b")[1:]
-        return scored.select(P.ID, P.TARGET, *[p.alias(f"p{i + 1}") for i, p in enumerate(preds)])
+        return scored.select(*self.ids, P.TARGET, *[p.alias(f"p{i + 1}") for i, p in enumerate(preds)])
 
     def comparison(self, mode: str = "train") -> DataFrame:
         """Ten rows (step, method, rmse): the models' test RMSE (written)."""
