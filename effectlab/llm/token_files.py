@@ -29,11 +29,12 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from effectlab.llm.common import ship_library, slices
+from effectlab.llm.recompression import hashes
 
 #: Ids after which a block is closed; a longer document is a block by itself.
 BLOCK_TOKENS = 1 << 16
-#: Characters of distinct strings that a worker process remembers with their ids.
-KNOWN_CHARS = 7_000_000
+#: Distinct strings that a worker process remembers with their ids.
+KNOWN_PARTS = 3_000_000
 _INNER_SPACE = re.compile(r"\s \s").search
 
 
@@ -53,9 +54,43 @@ def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
     return np.packbits(words, axis=1, bitorder="little").view("<u4").ravel()
 
 
-def _parts(text: str) -> list[str]:
-    head, *rest = text.split(" ")
-    return [head, *[" " + x for x in rest]]
+class KnownParts:
+    """Ids of strings, found by a 64-bit hash of the string. When it is full, the less frequent half is forgotten.
+
+    All is held in arrays in order of the hashes, which take a fraction of the memory of Python strings.
+    """
+
+    def __init__(self, most: int):
+        self.most = most
+        self.names, self.uses = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def find(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where different hashes are, and whether they are there at all."""
+        at = np.searchsorted(self.names, names)
+        known = at < len(self.names)
+        known[known] = self.names[at[known]] == names[known]
+        return at, known
+
+    def add(self, names: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Add new hashes, the ids of their strings one after the other, and how many each has."""
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
+        order = np.argsort(np.append(self.names, names), kind="stable")
+        for field, new in (("names", names), ("uses", np.zeros(len(names), np.int64)), ("starts", starts), ("sizes", sizes)):
+            setattr(self, field, np.append(getattr(self, field), new)[order])
+        self.ids = np.append(self.ids, ids)
+
+    def shrink(self) -> None:
+        if len(self.names) > self.most:
+            keep = np.sort(np.argsort(-self.uses, kind="stable")[:self.most // 2])
+            self.ids = self.ids[_ranges(self.starts[keep], self.sizes[keep])]
+            self.names, self.uses, self.sizes = self.names[keep], self.uses[keep] // 2, self.sizes[keep]
+            self.starts = np.cumsum(self.sizes) - self.sizes
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... up to its size, for each start."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class TextEncoder:
@@ -71,25 +106,36 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_part = isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and self.tokenizer.normalizer is None
-        self.known: dict[str, bytes] = {}
-        self.known_chars = 0
+        self.known = KnownParts(KNOWN_PARTS)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         whole = [not self.by_part or _INNER_SPACE(t) is not None for t in texts]
-        parts = [() if w else _parts(t) for w, t in zip(whole, texts)]
-        new = [x for x in {x for p in parts for x in p} if x not in self.known]
-        found = dict(zip(new, self._encode(new)))
-        if self.known_chars < KNOWN_CHARS:  # frequent parts come early, so the first ones are kept
-            self.known.update(found)
-            self.known_chars += sum(map(len, new))
-        known = self.known.get
+        data = [b"" if w else t.encode() for w, t in zip(whole, texts)]
+        text_ends = np.cumsum([0, *map(len, data)])
+        data = b"".join(data)
+        letters = np.frombuffer(data, np.uint8)
+        opens = np.append(letters == ord(" "), False)
+        opens[text_ends] = True
+        starts = np.flatnonzero(opens[:-1])
+        ends = np.append(starts[1:], len(letters))[:len(starts)]
+        names, first, part = np.unique(hashes(letters.astype(np.uint64) + np.uint64(1), starts, ends), return_index=True, return_inverse=True)
+        at, known = self.known.find(names)
+        if not known.all():
+            new = first[~known]
+            found = self._encode([data[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+            self.known.add(names[~known], np.concatenate(found), np.array([len(x) for x in found], np.int64))
+            at, _ = self.known.find(names)
+        self.known.uses[at] += np.bincount(part, minlength=len(names))
+        sizes = self.known.sizes[at][part]
+        ids = self.known.ids[_ranges(self.known.starts[at][part], sizes)]
+        self.known.shrink()
+        cuts = np.append(0, np.cumsum(sizes))[np.searchsorted(starts, text_ends)].tolist()
         rest = iter(self._encode([t for w, t in zip(whole, texts) if w]))
-        return [next(rest) if w else b"".join([known(x) or found.get(x, b"") for x in p]) for w, p in zip(whole, parts)]
+        return [(next(rest) if w else ids[a:b]).astype("<u4").tobytes() for w, a, b in zip(whole, cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=2)

@@ -79,3 +79,16 @@ def test_no_documents(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="tokens-", dir="/tmp"), "files")
     token_files.write_token_files(docs, path, end_id=2)
     assert token_files.read_token_files(spark, path).count() == bpe_stream.with_round_trip(docs).count() == 0
+
+
+def test_forgotten_parts_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_PARTS", 20)
+    encoder = token_files.TextEncoder(token_files.default_vocabulary())
+    pick = random.Random(0)
+    # Made-up texts with all kinds of white space and a special token.
+    words = ["a", "bird", "flies", "", " ", "\n", "é", "x\n", "\ty", "<|endoftext|>", "1234567", "ünder"]
+    for _ in range(60):
+        texts = [" ".join(pick.choices(words, k=pick.randint(0, 30))) for _ in range(5)]
+        want = [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == want
+    assert len(encoder.known.names) <= 20
