@@ -60,11 +60,11 @@ def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
 SLICE_CHARS = 4_000_000
 
 
-def slices(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in order, in lists of up to SLICE_CHARS characters; at least one list."""
+def slices(texts: list[str], most: int = SLICE_CHARS) -> Iterator[list[str]]:
+    """The texts in order, in lists of up to `most` characters unless one text is longer; at least one list."""
     start, size = 0, 0
     for i, t in enumerate(texts):
-        if size and size + len(t) > SLICE_CHARS:
+        if size and size + len(t) > most:
             yield texts[start:i]
             start, size = i, 0
         size += len(t)

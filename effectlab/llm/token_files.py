@@ -33,6 +33,8 @@ from effectlab.llm.recompression import hashes
 
 #: Ids after which a block is closed; a longer document is a block by itself.
 BLOCK_TOKENS = 1 << 16
+#: Characters of text that are encoded at once, unless a single text is longer.
+ENCODED_CHARS = 1_500_000
 #: Distinct strings that a worker process remembers with their ids.
 KNOWN_PARTS = 3_000_000
 _INNER_SPACE = re.compile(r"\s \s").search
@@ -175,7 +177,7 @@ def write_token_files(docs: DataFrame, path: str, *, end_id: int, vocabulary: st
             texts = ["" if t is None else t for t in batch.column("text").to_pylist()]
             types = [pa.int32(), pa.int64(), pa.list_(batch.column("id").type), pa.list_(pa.int64()), pa.int32(), pa.binary()]
             keys = iter(batch.column("id").to_pylist())
-            for some in slices(texts) if texts else ():
+            for some in slices(texts, ENCODED_CHARS) if texts else ():
                 for ids in encoder.encode(some):
                     doc_ids.append(next(keys))
                     held.append(ids + end)

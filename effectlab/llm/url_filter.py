@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from effectlab.llm.common import bounded_sample, written
 from effectlab.operators.joins import lookup_join
 
-#: Labelled URLs that the trees are fitted on, chosen by a hash of the URL if there are more.
+#: Different labelled URLs that the trees are fitted on, chosen by a hash of the URL if there are more.
 TRAIN_ROWS = 20_000
 FEATURES = ("url_length", "host_length", "path_length", "depth", "host_labels", "digit_share", "entropy",
             "parameters", "suffix_blocked", "suffix_count")
@@ -75,7 +75,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], *, url_col: str = "url
     """`pages` plus host, path, rule (null if none fits), verdict (allow or block) and blocked.
 
     A rule's verdict stands; other URLs get that of the trees, whose probability is `blocked`.
-    Null and empty URLs are judged like any other. If the rules cover no URL, all are allowed.
+    Null and empty URLs are judged like any other, and equal ones alike; URLs of any length are read in full.
+    If the rules cover no URL, all are allowed. An empty table gives an empty one.
     Suffix statistics come from one half of all labelled URLs and the trees from the other, so
     that the trees learn how far the statistics can be trusted. Columns of these names are replaced.
     """
@@ -101,13 +102,16 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], *, url_col: str = "url
                              table_rows=n_suffixes).fillna({"suffix_blocked": 0.5, "suffix_count": 0.0})
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(filled)
 
-    sample = written(with_lexical_features(bounded_sample(labelled.filter(half == 1), "url", max_rows)).coalesce(4), "urls")
-    train = written(assembled(sample).select("features", "label").coalesce(1), "url-features")
+    # Equal URLs are one row with a weight, so that the sample is bounded however often a URL repeats.
+    different = written(labelled.filter(half == 1).groupBy("url", "host", "path", "label").agg(F.count("*").cast("double").alias("weight")),
+                        "labelled-urls")
+    sample = with_lexical_features(bounded_sample(different, "url", max_rows))
+    train = written(assembled(sample).select("features", "label", "weight").repartition(1), "url-features")
     scored = assembled(with_lexical_features(urls))
     if train.isEmpty():
         scored = scored.withColumn("blocked", F.lit(0.0))
     else:
-        trees = GBTClassifier(maxIter=10, maxDepth=3, seed=0).fit(train)
+        trees = GBTClassifier(maxIter=10, maxDepth=3, seed=0, weightCol="weight").fit(train)
         scored = trees.transform(scored).withColumn("blocked", vector_to_array("probability")[1])
     blocks = F.when(F.col("rule").isNotNull(), by_rule).otherwise(F.col("blocked") >= 0.5)
     return scored.select("page.*", "host", "path", "rule", F.when(blocks, "block").otherwise("allow").alias("verdict"), "blocked")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from effectlab.llm import mixing, quality_rules, url_filter
 
@@ -95,3 +96,19 @@ def test_rare_suffixes_keep_their_statistics_in_large_tables(spark):
     got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), rules, max_rows=300)
     verdicts = {(r.host, r.verdict) for r in got.filter("rule is null").collect()}
     assert verdicts == {("other.ee", "allow"), ("other.ff", "block")}
+
+
+def test_verdicts_on_hosts_that_were_not_trained_on(spark, sf_large):
+    """URLs that a rule covers, of hosts left out of training, mostly get the rule's verdict from the trees."""
+    pages = spark.read.parquet(f"{sf_large}/pages.parquet").select("page_id", "url")
+    host, _ = url_filter.host_and_path(F.col("url"))
+    unseen = F.pmod(F.xxhash64(host), F.lit(4)) == 0
+    rules = (url_filter.Rule("net/", blocks=True), url_filter.Rule("example.com/de/", blocks=True), url_filter.Rule("org/fr/", blocks=False))
+    truth = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules).filter("rule is not null").collect()}
+    # A host that no rule can know: a mark before its name takes it out of the rules' reach, not out of its suffix.
+    hidden = pages.withColumn("url", F.when(unseen, F.regexp_replace("url", r"(example)\.", "$1x.")).otherwise(F.col("url")))
+    short = tuple(url_filter.Rule(r.place.replace("net/", "example.net/").replace("org/", "example.org/"), r.blocks) for r in rules)
+    got = url_filter.judge_urls(hidden, short).filter(F.col("url").contains("examplex.")).collect()
+    judged = [(truth[r.page_id], r.verdict) for r in got if r.page_id in truth]
+    assert all(r.rule is None for r in got) and len(judged) > 100
+    assert sum(a == b for a, b in judged) >= 0.9 * len(judged)
