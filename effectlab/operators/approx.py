@@ -1,7 +1,7 @@
 """Approximate statistics in bounded memory, built on Spark's sketch aggregates.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (Greenwald-Khanna) keep a
-fixed-size sketch per group and merge sketches map-side, so their cost does not depend on how
+``theta_sketch_agg`` (distinct counts) and ``percentile_approx`` (Greenwald-Khanna) keep a
+fixed-size sketch per group and merge sketches, so their cost does not depend on how
 many rows or distinct values a group holds.
 """
 
@@ -11,6 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Hashes that a distinct-count sketch keeps, as a power of two. Up to so many values the count is exact; above,
+#: its standard error is one over the square root, here 0.8 %.
+SKETCH_BITS = 14
+
+
+def approx_distinct_counts(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """(term, n_levels_est): estimated distinct values per key, a null counting as one level.
+
+    Every task hands on one sketch per key, never the values themselves.
+    """
+    # Sketches leave out nulls and empty texts, so every value gets a mark in front.
+    level = {k: F.coalesce(F.concat(F.lit("="), F.col(k).cast("string")), F.lit("null")) for k in keys}
+    row = df.agg(*[F.theta_sketch_estimate(F.theta_sketch_agg(v, SKETCH_BITS)).alias(f"n{i}") for i, v in enumerate(level.values())])
+    return row.select(F.inline(F.array(*[F.struct(F.lit(k).alias("term"), F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("bigint").alias("n_levels_est"))
+                                         for i, k in enumerate(keys)])))
+
+
 def approx_quantiles(df: DataFrame, column: str, probs: tuple[float, ...] = (0.0, 0.25, 0.5, 0.75, 1.0),
                      accuracy: int = 10_000) -> DataFrame:
     """(p, value): approximate quantiles (rank error about n / accuracy); p = 0 and p = 1

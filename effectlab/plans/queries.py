@@ -629,7 +629,7 @@ def per_key_penalty_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct levels of each model key in train, in bounded memory."""
-    return profile.distinct_counts(_train(spark, source_dir), P.KEYS).withColumnRenamed("n_levels", "n_levels_est")
+    return approx.approx_distinct_counts(_train(spark, source_dir), P.KEYS)
 
 
 def approx_strata_breaks(spark: SparkSession, source_dir: str) -> DataFrame:

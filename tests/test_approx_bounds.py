@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from effectlab.operators.approx import approx_distinct_counts
 from effectlab.plans import queries as Q
 from effectlab.plans.study import FatalityStudy
 
@@ -49,3 +50,15 @@ def test_approx_bounds(spark, sf_mid):
     approx_curve = {r.penalty: r.rmse for r in Q.approx_penalty_sweep(spark, sf_mid).collect()}
     assert set(approx_curve) == set(exact_curve)
     assert all(math.isclose(approx_curve[p], exact_curve[p], rel_tol=0.02) for p in exact_curve)
+
+
+def test_distinct_counts_come_from_sketches(spark):
+    rows = spark.range(0, 400_000, 1, 16).select(
+        F.when(F.col("id") % 999 > 0, (F.col("id") % 999).cast("string")).alias("few"), (F.col("id") % 120_000).alias("many"),
+        F.when(F.col("id") % 2 == 0, "").otherwise("x").alias("two"))
+    counts = approx_distinct_counts(rows, ("few", "many", "two"))
+    got = {r.term: r.n_levels_est for r in counts.collect()}
+    assert got["few"] == 999 and got["two"] == 2 and abs(got["many"] - 120_000) <= 0.05 * 120_000
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan  # tasks hand on sketches, not values
+    assert {r.n_levels_est for r in approx_distinct_counts(rows.limit(0), ("few", "two")).collect()} == {0}
