@@ -125,8 +125,13 @@ def test_forecasts(spark, request, scale):
                 len(months.get(m, ())) if known else None, deaths[t] if known else None, pytest.approx(best, abs=1e-9) if t else None)
     got = {(r[0], r[1]): tuple(r)[2:] for r in L.forecast_country_fatalities(spark, folder).collect()}
     assert got == want
-    errors = L.country_forecast_rmse(spark, folder).collect()
-    assert len(errors) == sum(min(months) < last for months in series.values())
+    errors = defaultdict(list)
+    for (country, _), (_, deaths, forecast) in sorted(got.items()):
+        errors[country].append((deaths, forecast))
+    rmses = {country: (len(rows) - 2, *[pytest.approx((sum(e * e for e in left) / len(left)) ** 0.5, abs=2e-6) for left in (
+        [x - f for x, f in rows[1:-1]], [x - before for (before, _), (x, _) in zip(rows, rows[1:-1])])])
+        for country, rows in errors.items() if len(rows) > 2}
+    assert {r[0]: tuple(r)[1:] for r in L.country_forecast_rmse(spark, folder).collect()} == rmses
 
 
 def test_no_events(spark, sf_small):
