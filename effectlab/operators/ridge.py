@@ -8,11 +8,15 @@ Jacobi preconditioner (level count + penalty), without ever forming A'A:
 
 * rows are first compressed to distinct key combinations with their weight and residual sum
   (the exact sufficient statistics of the loss), written once;
-* one product A'A v is a lookup of v at each combination's levels (joins against the
-  parameter table, broadcast when its size allows) and one aggregation of weight * sum back
-  to the levels, combined map-side;
-* the parameter vectors live in one table with one row per (key, level), written each
-  iteration to a new folder under the store, so every plan is one iteration long.
+* levels are numbered, and the combinations are kept in the tasks as arrays of these numbers. One product
+  A'A v is then a lookup and a sum inside each task, and a sum of one short vector per task;
+* next to the level counts, the preconditioner solves a small coarse problem: one unknown per key and
+  level of the first key, shared by the levels that mostly occur there. Levels nested in others, like places in
+  countries, otherwise need many times the iterations as counts grow.
+
+Vectors of one number per level are short as long as the levels could also be broadcast. With more levels than
+that, the vectors are columns of a table with one row per (key, level), written each iteration to a new folder
+under the store, and each product is a join and an aggregation.
 
 Because A'A is positive semi-definite, the smallest eigenvalue of the system is at least the
 penalty, so |b - b*| <= |residual| / penalty. Iteration stops once that bound is below `tol`.
@@ -23,12 +27,93 @@ from __future__ import annotations
 import math
 import uuid
 
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effectlab.operators.joins import lookup_join
+from effectlab.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from effectlab.store import TableStore
 
+#: Levels of the first key, the most frequent ones, that have their own unknowns in the coarse problem.
+COARSE_LEVELS = 200
+#: Vectors of up to this many numbers are collected from every task.
+SHORT_VECTOR = 100_000
+
+
+def _solve_in_arrays(combos: DataFrame, params: DataFrame, keys: list[str], penalty: float, n_params: int,
+                     store: TableStore, tol: float, max_iter: int) -> DataFrame:
+    """(term, level, effect, n), with one number per level on the driver and all combinations in tasks."""
+    spark = params.sparkSession
+    levels = store.table("levels", lambda: spark.createDataFrame(
+        params.select("term", "level", "n", "res").rdd.zipWithIndex().map(lambda p: (*p[0], p[1])),
+        "term string, level string, n bigint, rhs double, id int"))
+
+    def numbered() -> DataFrame:
+        rows = combos
+        for i, k in enumerate(keys):
+            rows = lookup_join(rows, levels.filter(F.col("term") == k), f"_l{i}", {"id": f"i{i}"}, table_rows=n_params)
+        return rows.select(*[f"i{i}" for i in range(len(keys))], F.col("w").cast("double").alias("w"))
+    rows = store.table("numbered", numbered)
+    # Where each level mostly occurs, by the first key.
+    met = rows.select("w", F.col("i0").alias("home"), F.explode(F.array(*[f"i{i}" for i in range(len(keys))])).alias("id"))
+    homes = met.groupBy("id", "home").agg(F.sum("w").alias("w")).groupBy("id").agg(F.max_by("home", F.struct("w", "home")).alias("home"))
+    place = F.array_position(F.array(*map(F.lit, keys)), F.col("term"))
+    found = np.array(levels.join(homes, "id").select("id", place, "home", "n", "rhs").collect(), dtype=float)
+    _, place, home, n, rhs = found[found[:, 0].argsort()].T
+    first = np.flatnonzero(place == 1)
+    home[~np.isin(home, first[np.argsort(-n[first])][:COARSE_LEVELS])] = -1
+    _, group = np.unique(place * (n_params + 1) + home, return_inverse=True)
+    n_groups, n_keys = int(group.max()) + 1, len(keys)
+
+    def packed(batches):
+        for b in batches:
+            *at, w = (c.to_numpy() for c in b.columns)
+            yield pa.RecordBatch.from_pydict({"at": [np.stack(at).tobytes()], "w": [w.tobytes()]})
+
+    def joined(parts):
+        parts = list(parts)
+        if parts:
+            yield (np.concatenate([np.frombuffer(r.at, "int32").reshape(n_keys, -1) for r in parts], axis=1),
+                   np.concatenate([np.frombuffer(r.w) for r in parts]))
+    context = spark.sparkContext
+    blocks = rows.repartition(context.defaultParallelism).mapInArrow(packed, "at binary, w binary").rdd.mapPartitions(
+        joined).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def summed(values: np.ndarray, part) -> np.ndarray:
+        """The sum over all blocks of part(levels, weights, values)."""
+        shared = context.broadcast(values)
+        # Short vectors go straight to the driver; long ones are first added up in tasks.
+        depth = 1 if n_params <= SHORT_VECTOR else 2
+        total = blocks.map(lambda block: part(*block, shared.value)).treeReduce(np.add, depth)
+        shared.destroy()
+        return total
+
+    def product(at, w, v):
+        each = w * sum(v[a] for a in at)
+        return sum(np.bincount(a, each, n_params) for a in at)
+
+    def coarse(at, w, g):
+        return sum(np.bincount(g[a] * n_groups + g[b], w, n_groups ** 2) for a in at for b in at)
+
+    diag = n + penalty
+    inverse = np.linalg.inv(summed(group, coarse).reshape(n_groups, n_groups) + penalty * np.diag(np.bincount(group)))
+    x, res, p, rz, it = np.zeros(n_params), rhs, np.zeros(n_params), math.inf, 0
+    while np.linalg.norm(res) / penalty > tol:
+        if it == max_iter:
+            raise RuntimeError(f"not solved to {tol:g} after {max_iter} iterations")
+        it += 1
+        z = res / diag + (inverse @ np.bincount(group, res, n_groups))[group]
+        rz, before = res @ z, rz
+        p = z + rz / before * p
+        q = summed(p, product) + penalty * p
+        alpha = rz / (p @ q)
+        x, res = x + alpha * p, res - alpha * q
+    blocks.unpersist()
+    effects = spark.createDataFrame(list(enumerate(x.tolist())), "id int, effect double")
+    return levels.join(effects, "id").select("term", "level", "effect", "n")
+
 
 def _matvec(combos: DataFrame, params: DataFrame, keys: list[str], col: str, penalty: float,
             n_params: int) -> DataFrame:
@@ -47,10 +132,10 @@ def _matvec(combos: DataFrame, params: DataFrame, keys: list[str], col: str, pen
 
 
 def fit_ridge(train: DataFrame, target: str, keys, penalty: float, *, store: TableStore,
-              mu: float, tol: float = 1e-8, max_iter: int = 5000) -> DataFrame:
+              mu: float, tol: float = 1e-8, max_iter: int = 5000, max_levels: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """(term, level, effect, n) minimising the penalised squared error; see module doc.
 
-    Raises if `max_iter` iterations do not reach `tol`.
+    With more than `max_levels` levels, vectors are kept in tables. Raises if `max_iter` iterations do not reach `tol`.
     """
     if penalty <= 0:
         raise ValueError("penalty must be positive")
@@ -69,6 +154,8 @@ def fit_ridge(train: DataFrame, target: str, keys, penalty: float, *, store: Tab
         F.col("rhs").alias("res"), (F.col("rhs") / (F.col("n") + F.lit(penalty))).alias("z"),
         (F.col("rhs") / (F.col("n") + F.lit(penalty))).alias("p")))
     n_params = params.count()
+    if 0 < n_params <= max_levels:
+        return _solve_in_arrays(combos, params, keys, penalty, n_params, store, tol, max_iter)
     s = params.agg(F.sum(F.col("res") * F.col("z")).alias("rz"),
                    F.sum(F.col("res") * F.col("res")).alias("rr")).first()
     rz, rr = float(s.rz or 0.0), float(s.rr or 0.0)

@@ -25,6 +25,33 @@ def test_ridge_matches_dense_solve(spark, tmp_path):
     assert max(abs(got[k] - b[i]) for k, i in idx.items()) < 1e-6
 
 
+def test_ridge_needs_few_iterations_for_nested_levels(spark, tmp_path):
+    # Made-up places nested in countries, with counts far above the penalty.
+    rng = np.random.default_rng(5)
+    rows = [(f"c{p % 12}", f"p{p}", f"a{rng.integers(5) + p % 12}", float(rng.integers(0, 20)), int(10 ** rng.uniform(1, 4)))
+            for p in range(150) for _ in range(3)]
+    df = spark.createDataFrame(rows, "c string, p string, a string, y double, n int").selectExpr("c", "p", "a", "y", "explode(sequence(1, n))")
+    mu = df.agg({"y": "avg"}).first()[0]
+    got = ridge.fit_ridge(df, "y", ["c", "p", "a"], 5.0, store=TableStore(spark, str(tmp_path)), mu=mu, max_iter=60)
+    got = {(r.term, r.level): r.effect for r in got.collect()}
+    idx = {k: i for i, k in enumerate(sorted(got))}
+    A = np.zeros((len(rows), len(idx)))
+    for n, r in enumerate(rows):
+        for term, v in zip(["c", "p", "a"], r[:3]):
+            A[n, idx[(term, v)]] = 1
+    w = np.array([r[4] for r in rows])
+    b = np.linalg.solve(A.T @ (w[:, None] * A) + 5.0 * np.eye(len(idx)), A.T @ (w * (np.array([r[3] for r in rows]) - mu)))
+    assert max(abs(got[k] - b[i]) for k, i in idx.items()) < 1e-6
+
+
+def test_ridge_is_the_same_with_vectors_in_tables(spark, tmp_path):
+    df = spark.createDataFrame([(f"c{i % 3}", f"a{i % 5}", float(i * i % 17)) for i in range(40)], "c string, a string, y double")
+    fits = [{(r.term, r.level, r.n): r.effect for r in ridge.fit_ridge(
+        df, "y", ["c", "a"], 5.0, store=TableStore(spark, f"{tmp_path}/{m}"), mu=7.0, max_levels=m).collect()} for m in (0, 100)]
+    assert fits[0].keys() == fits[1].keys()
+    assert max(abs(fits[0][k] - fits[1][k]) for k in fits[0]) < 1e-6
+
+
 def test_spelling_variants_match_pandas(spark):
     # Made-up place names with padding, case and decomposed accents.
     names = ["Fetü", "Fetü", "FETÜ ", "Fetü", "Nora", "nora\t", "Solo", "Straße", "STRASSE"]
