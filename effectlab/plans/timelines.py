@@ -37,7 +37,7 @@ def conflict_episodes(spark: SparkSession, source_dir: str, *, max_gap: int = 30
 
     An episode ends when more than `max_gap` days pass without an event. It doesn't matter which opponent is named first.
     """
-    events = FatalityStudy(spark, source_dir).current().select(
+    events = FatalityStudy(spark, source_dir).facts().select(
         "country", parse_event_day("event_date").alias("day"), P.TARGET, *[blank_to_null(c).alias(c) for c in ("actor1", "actor2")])
     events = events.dropna(subset=["actor1", "actor2"]).select(
         "country", F.least("actor1", "actor2").alias("actor_a"), F.greatest("actor1", "actor2").alias("actor_b"), "day", P.TARGET)
@@ -60,7 +60,7 @@ def forecast_country_fatalities(spark: SparkSession, source_dir: str) -> DataFra
     """Deaths per country and month beside the forecast made a month before, and the forecast of the month to come."""
     study = FatalityStudy(spark, source_dir)
     return study.base.table("forecasts", lambda: forecast.monthly_forecasts(
-        study.current().select("country", parse_event_day("event_date").alias("day"), P.TARGET), "country", "day", P.TARGET,
+        study.facts().select("country", parse_event_day("event_date").alias("day"), P.TARGET), "country", "day", P.TARGET,
     ).withColumnRenamed("total", P.TARGET))
 
 

@@ -31,3 +31,19 @@ def test_versions_collapse_copies_before_shuffle(spark, sf_small):
     # The partial aggregate (copies counted per task) sits below the first exchange.
     first_exchange = plan.rfind("Exchange")
     assert plan.find("HashAggregate", first_exchange) > first_exchange
+
+
+def test_reports_leave_descriptions_behind(spark, sf_small):
+    facts = FatalityStudy(spark, sf_small).facts()
+    assert not set(P.DESCRIPTIONS) & set(facts.columns)
+    assert "notes" not in _plan(FatalityStudy(spark, sf_small).model_table())
+
+
+def test_versions_differ_by_columns_that_are_left_out(spark):
+    from effectlab.operators.versions import version_summary
+    # Made-up versions: 1 differs in a text only, 2 has a text in another column, 3 is an exact repeat.
+    rows = spark.createDataFrame([(1, 5, "a", None), (1, 5, "b", None), (2, 5, "a", None), (2, 5, None, "a"), (3, 5, None, "a"), (3, 5, None, "a")],
+                                 "event_id int, recorded_at int, notes string, source string")
+    got = version_summary(rows, value=None, without=("notes", "source"))
+    assert got.columns == ["event_id", "recorded_at", "n_rows", "n_versions", "first_at", "last_at", "conflicted"]
+    assert {(r.event_id, r.n_rows, r.n_versions, r.conflicted) for r in got.collect()} == {(1, 2, 2, True), (2, 2, 2, True), (3, 2, 1, False)}
