@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from effectlab.operators.joins import lookup_join
 from effectlab.store import TableStore
 
+#: Pairs of a fold and an effect that take the room of one row of a lookup table.
+PAIRS_PER_ROW = 8
+
 
 def period_cells(rows: DataFrame, period: str, keys: tuple[str, ...], target: str) -> DataFrame:
     """Cells (fold, is_test, keys, n, s, q) of every period that has earlier ones.
@@ -41,12 +44,14 @@ def backtest(rows: DataFrame, period: str, keys: tuple[str, ...], target: str, *
         (F.sum("s") / F.sum("n")).alias("mean"), F.sum("n").cast("bigint").alias("n_train")))
     fitted = lookup_join(cells, means, "fold", {"mean": "p0", "n_train": "n_train"}, level="fold")
     for i, key in enumerate(keys, start=1):
-        level = F.struct("fold", key)
         before = F.col(f"p{i - 1}")
-        effects = store.table(f"effects_{i}_{key}", lambda f=fitted, b=before, v=level: f.filter(~test).groupBy(v.alias("level")).agg(
-            (F.sum(s - n * b) / F.sum("n")).alias("effect")))
-        fitted = lookup_join(fitted.withColumn("level", level), effects, "level", {"effect": "effect"})
-        fitted = fitted.withColumn(f"p{i}", before + F.coalesce("effect", F.lit(0.0))).drop("effect", "level")
+        # One row per level with its effects in all folds: few enough rows to look up without shuffling the cells.
+        effects = store.table(f"effects_{i}_{key}", lambda f=fitted, b=before, k=key: f.filter(~test).groupBy("fold", k).agg(
+            (F.sum(s - n * b) / F.sum("n")).alias("effect")).groupBy(F.col(k).alias("level")).agg(
+            F.map_from_entries(F.collect_list(F.struct("fold", "effect"))).alias("effects")))
+        size = effects.agg(F.count(F.lit(1)) + F.coalesce(F.sum(F.size("effects")), F.lit(0)) / PAIRS_PER_ROW).first()[0]
+        fitted = lookup_join(fitted, effects, key, {"effects": "effects"}, table_rows=size)
+        fitted = fitted.withColumn(f"p{i}", before + F.coalesce(F.try_element_at("effects", F.col("fold")), F.lit(0.0))).drop("effects")
     steps = range(len(keys) + 1)
     errors = fitted.filter(test).groupBy("fold").agg(
         F.first("n_train").alias("n_train"), F.sum("n").cast("bigint").alias("n_test"),
