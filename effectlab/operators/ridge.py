@@ -10,9 +10,10 @@ Jacobi preconditioner (level count + penalty), without ever forming A'A:
   (the exact sufficient statistics of the loss), written once;
 * levels are numbered, and the combinations are kept in the tasks as arrays of these numbers. One product
   A'A v is then a lookup and a sum inside each task, and a sum of one short vector per task;
-* next to the level counts, the preconditioner solves a small coarse problem: one unknown per key and
-  level of the first key, shared by the levels that mostly occur there. Levels nested in others, like places in
-  countries, otherwise need many times the iterations as counts grow.
+* next to the level counts, the preconditioner solves a small coarse problem: one unknown for each of the most
+  frequent levels, and one per key and level of the first key, shared by the other levels that mostly occur there.
+  Frequent levels that occur together, and levels nested in others, like places in countries, otherwise need many
+  times the iterations as counts grow.
 
 Vectors of one number per level are short as long as the levels could also be broadcast. With more levels than
 that, the vectors are columns of a table with one row per (key, level), written each iteration to a new folder
@@ -38,6 +39,8 @@ from effectlab.store import TableStore
 
 #: Levels of the first key, the most frequent ones, that have their own unknowns in the coarse problem.
 COARSE_LEVELS = 200
+#: Levels of any key, the most frequent ones, that have an unknown of their own there.
+OWN_LEVELS = 2000
 #: Vectors of up to this many numbers are collected from every task.
 SHORT_VECTOR = 100_000
 
@@ -64,7 +67,10 @@ def _solve_in_arrays(combos: DataFrame, params: DataFrame, keys: list[str], pena
     _, place, home, n, rhs = found[found[:, 0].argsort()].T
     first = np.flatnonzero(place == 1)
     home[~np.isin(home, first[np.argsort(-n[first])][:COARSE_LEVELS])] = -1
-    _, group = np.unique(place * (n_params + 1) + home, return_inverse=True)
+    group = place * (n_params + 1) + home
+    own = np.argsort(-n)[:OWN_LEVELS]
+    group[own] = -1 - np.arange(len(own))
+    _, group = np.unique(group, return_inverse=True)
     n_groups, n_keys = int(group.max()) + 1, len(keys)
 
     def packed(batches):
@@ -94,11 +100,16 @@ def _solve_in_arrays(combos: DataFrame, params: DataFrame, keys: list[str], pena
         each = w * sum(v[a] for a in at)
         return sum(np.bincount(a, each, n_params) for a in at)
 
-    def coarse(at, w, g):
-        return sum(np.bincount(g[a] * n_groups + g[b], w, n_groups ** 2) for a in at for b in at)
+    def coarse(block):
+        at, w = block
+        met = sum(np.bincount(group[a] * n_groups + group[b], w, n_groups ** 2) for a in at for b in at)
+        return [(i, row) for i, row in enumerate(met.reshape(n_groups, n_groups)) if row.any()]
 
     diag = n + penalty
-    inverse = np.linalg.inv(summed(group, coarse).reshape(n_groups, n_groups) + penalty * np.diag(np.bincount(group)))
+    diag[own] = math.inf  # solved in the coarse problem alone
+    # Its rows are added up in tasks, so that the driver gets one matrix, not one for every block.
+    lines = dict(blocks.flatMap(coarse).reduceByKey(np.add).collect())
+    inverse = np.linalg.inv(np.stack([lines[i] for i in range(n_groups)]) + penalty * np.diag(np.bincount(group)))
     x, res, p, rz, it = np.zeros(n_params), rhs, np.zeros(n_params), math.inf, 0
     while np.linalg.norm(res) / penalty > tol:
         if it == max_iter:

@@ -66,3 +66,18 @@ def test_spelling_variants_match_pandas(spark):
     want = {(c, k, v): counts[(c, v)] for (c, k), vs in forms.items() if len(vs) >= 2 for v in vs}
     assert got == want
     assert ("X", "strasse", "Straße") in got
+
+
+def test_ridge_needs_few_iterations_for_frequent_levels_that_overlap(spark, tmp_path):
+    # Made-up opponents in a long chain: each one meets only the next, and often.
+    df = spark.range(120).selectExpr("'c' AS c", "concat('a', id div 2) AS a", "concat('b', (id + 1) div 2) AS b",
+                                     "cast(id * id % 17 AS double) AS y", "explode(sequence(1, 500))")
+    got = ridge.fit_ridge(df, "y", ["c", "a", "b"], 5.0, store=TableStore(spark, str(tmp_path)), mu=7.0, max_iter=25)
+    got = {(r.term, r.level): r.effect for r in got.collect()}
+    idx = {k: i for i, k in enumerate(sorted(got))}
+    A = np.zeros((120, len(idx)))
+    for i in range(120):
+        for level in (("c", "c"), ("a", f"a{i // 2}"), ("b", f"b{(i + 1) // 2}")):
+            A[i, idx[level]] = 1
+    b = np.linalg.solve(500 * A.T @ A + 5.0 * np.eye(len(idx)), 500 * A.T @ (np.array([i * i % 17 for i in range(120)]) - 7.0))
+    assert max(abs(got[k] - b[i]) for k, i in idx.items()) < 1e-6
