@@ -1,6 +1,8 @@
 """Physical plans: no Python in the model path, scans independent of the penalty grid,
 filters and columns pushed into the scans."""
 
+from pyspark.sql import functions as F
+
 from effectlab.operators import tuning
 from effectlab.plans import presets as P
 from effectlab.plans.study import FatalityStudy
@@ -47,3 +49,17 @@ def test_versions_differ_by_columns_that_are_left_out(spark):
     got = version_summary(rows, value=None, without=("notes", "source"))
     assert got.columns == ["event_id", "recorded_at", "n_rows", "n_versions", "first_at", "last_at", "conflicted"]
     assert {(r.event_id, r.n_rows, r.n_versions, r.conflicted) for r in got.collect()} == {(1, 2, 2, True), (2, 2, 2, True), (3, 2, 1, False)}
+
+
+def test_only_repeated_events_are_shuffled_whole(spark, tmp_path):
+    from effectlab.operators.versions import version_summary
+    # Made-up events: of 20,000, every hundredth comes a second time.
+    rows = spark.range(20_000).selectExpr("id AS event_id", "1 AS recorded_at", "sha2(string(id), 256) AS notes", "1 AS fatalities")
+    rows.unionByName(rows.filter("event_id % 100 = 0").withColumn("recorded_at", F.lit(2))).write.parquet(f"{tmp_path}/rows")
+    got = version_summary(spark.read.parquet(f"{tmp_path}/rows"))
+    assert {(r.n_rows, r.recorded_at, r.n) for r in got.groupBy("n_rows", "recorded_at").agg(F.count("*").alias("n")).collect()} == {
+        (1, 1, 19_800), (2, 2, 200)}
+    got.write.parquet(f"{tmp_path}/out")
+    plan = _plan(got)
+    # Whole rows meet the shuffles only after the join with the repeated keys.
+    assert "BroadcastHashJoin" in plan and "Union" in plan
