@@ -7,8 +7,9 @@ Three things follow, which keep the work in proportion to the number of places e
 * any other cube has few places, so comparing those with the neighbouring cubes is cheap;
 * core events of a cube are in one zone, so zones are components of cubes, not of events.
 
-Whether two crowded cubes touch is settled by one core place from each of their small parts. Only where
-these just miss each other are the places of the nearest parts compared. Cubes, unlike squares on a map, need no
+Most crowded cubes are joined to their neighbours by one core place from each. Only cubes that these leave in
+different zones are compared further, by one core place from each of their small parts, and only where those just
+miss each other are the places of the nearest parts compared. Cubes, unlike squares on a map, need no
 special care at the poles and the 180th meridian.
 """
 
@@ -75,7 +76,7 @@ def zones(events: DataFrame, key: str, latitude: str, longitude: str, *, store:
             *places.columns, F.coalesce(F.col("within") >= min_events, F.lit(True)).alias("is_core"))
     judged = store.table("judged", judged)
     core = judged.filter("is_core")
-    nodes = store.table("core_cubes", lambda: core.groupBy("cube").agg(F.min("id").alias("node")))
+    nodes = store.table("core_cubes", lambda: core.groupBy("cube").agg(F.min("id").alias("node"), F.min_by("at", "id").alias("at")))
     roots = component_roots(_touching(core, nodes, near, reach, side, store), store=store.child("components"))
     named = store.table("zones", lambda: nodes.join(roots, "node", "left").select("cube", F.coalesce("root", "node").alias("zone_id")))
 
@@ -93,8 +94,13 @@ def zones(events: DataFrame, key: str, latitude: str, longitude: str, *, store:
 
 
 def _touching(core: DataFrame, nodes: DataFrame, near: DataFrame, reach: float, side: float, store: TableStore) -> DataFrame:
-    """(a, b): the nodes of every two cubes with core places within reach of each other."""
-    pairs = near.filter("cube < near_cube").join(nodes, "cube").join(_named(nodes, "near", "cube", "node"), "near_cube")
+    """(a, b): links between nodes of cubes that join all cubes with core places within reach of each other."""
+    pairs = near.filter("cube < near_cube").join(nodes, "cube").join(_named(nodes, "near", "cube", "node", "at"), "near_cube")
+    sure = pairs.filter(_distance("at", "near_at") <= reach).select(F.col("node").alias("a"), F.col("near_node").alias("b"))
+    joined = component_roots(sure, store=store.child("sure_components"))
+    roots = store.table("sure_roots", lambda: nodes.join(joined, "node", "left").select("cube", "node", F.coalesce("root", "node").alias("root")))
+    pairs = store.table("open_pairs", lambda: near.filter("cube < near_cube").join(roots, "cube").join(
+        _named(roots, "near", "cube", "node", "root"), "near_cube").filter("root <> near_root").drop("root", "near_root"))
     # One real core place for each small part of a cube.
     parts = store.table("parts", lambda: core.groupBy("cube", "part").agg(F.min_by("at", "id").alias("at")))
     compared = pairs.join(parts, "cube").join(_named(parts, "near", "cube", "part", "at"), "near_cube")
@@ -107,5 +113,6 @@ def _touching(core: DataFrame, nodes: DataFrame, near: DataFrame, reach: float,
         _distance("at", "near_at") <= reach + slack).drop("at", "near_at")
     closer = doubtful.join(core.select("cube", "part", "at"), ["cube", "part"]).join(
         _named(core, "near", "cube", "part", "at"), ["near_cube", "near_part"]).filter(_distance("at", "near_at") <= reach)
-    return gaps.filter(F.col("gap") <= reach).unionByName(closer, allowMissingColumns=True).select(
+    found = gaps.filter(F.col("gap") <= reach).unionByName(closer, allowMissingColumns=True).select(
         F.col("node").alias("a"), F.col("near_node").alias("b"))
+    return found.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))

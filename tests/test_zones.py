@@ -67,3 +67,13 @@ def test_no_events(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="zones-", dir="/tmp"))
     events = spark.createDataFrame([], "id bigint, lat double, lon double")
     assert zones(events, "id", "lat", "lon", store=store).collect() == []
+
+
+def test_cubes_of_one_zone_are_not_compared_in_full(spark):
+    # Made-up events, evenly spread over a wide area: neighbouring cubes are joined by any two of their places.
+    rows = [(60 * i + j, i / 30, j / 30) for i in range(60) for j in range(60)]
+    store = TableStore(spark, tempfile.mkdtemp(prefix="zones-", dir="/tmp"))
+    got = zones(spark.createDataFrame(rows, "id bigint, lat double, lon double"), "id", "lat", "lon", store=store).collect()
+    assert {r.zone_id for r in got} == {0} and len(got) == 3600
+    assert spark.read.parquet(store.committed("near_cubes")).count() > 500
+    assert spark.read.parquet(store.committed("gaps")).count() < 20
