@@ -1,9 +1,13 @@
 """Rows are told apart by large sets of keys without a shuffle of the rows."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from effectlab.operators.key_marks import mark_keys
 from effectlab.operators.versions import version_summary
+from effectlab.plans import presets as P
+from effectlab.streaming.events import EventStream
 
 
 def _plan(df) -> str:
@@ -27,3 +31,13 @@ def test_rows_stay_in_place_however_many_events_are_repeated(spark, tmp_path):
     got = version_summary(spark.read.parquet(f"{tmp_path}/rows"))
     assert "SortMergeJoin" not in _plan(got)
     assert {tuple(r) for r in got.groupBy("n_rows", "recorded_at").count().collect()} == {(1, 1, 100_000), (2, 2, 600_000)}
+
+
+def test_streamed_events_are_kept_once(spark, odd_dir, tmp_path):
+    events = spark.read.parquet(f"{odd_dir}/conflict_events.parquet")
+    events.write.parquet(f"{tmp_path}/events")
+    stream = EventStream(spark, f"{tmp_path}/events")
+    stream.run()
+    assert stream.state().count() == events.select(P.ID).distinct().count()
+    # No second copy of the events is held in a state store.
+    assert os.path.isdir(f"{stream.store.root}/_checkpoint/offsets") and not os.path.exists(f"{stream.store.root}/_checkpoint/state")
