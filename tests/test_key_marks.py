@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from effectlab.operators.changes import apply_changes
 from effectlab.operators.key_marks import mark_keys
 from effectlab.operators.versions import version_summary
 from effectlab.plans import presets as P
@@ -33,6 +34,19 @@ def test_rows_stay_in_place_however_many_events_are_repeated(spark, tmp_path):
     assert {tuple(r) for r in got.groupBy("n_rows", "recorded_at").count().collect()} == {(1, 1, 100_000), (2, 2, 600_000)}
 
 
+def test_events_without_a_change_are_not_shuffled(spark):
+    # Made-up events and corrections.
+    current = spark.range(1000).selectExpr("id AS event_id", "TIMESTAMP '2020-01-01' AS recorded_at", "1 AS fatalities",
+                                           "'riot' AS event_type", "'text' AS notes")
+    feed = spark.createDataFrame([(1, 5, "update", 9), (2, 6, "delete", None), (3, 2000, "update", 4)],
+                                 "change_id bigint, event_id bigint, change_kind string, fatalities int").selectExpr(
+        "*", "TIMESTAMP '2021-01-01' AS changed_at", "CAST(NULL AS STRING) AS event_type", "CAST(NULL AS STRING) AS notes")
+    got = apply_changes(current, feed)
+    assert "Union" in _plan(got)
+    rows = {r.event_id: (r.fatalities, r.n_changes, r.last_change_at is None) for r in got.collect()}
+    assert rows == {i: (9, 1, False) if i == 5 else (1, 0, True) for i in range(1000) if i != 6}
+
+
 def test_streamed_events_are_kept_once(spark, odd_dir, tmp_path):
     events = spark.read.parquet(f"{odd_dir}/conflict_events.parquet")
     events.write.parquet(f"{tmp_path}/events")
