@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, Split
 
 from effectlab.llm.common import ship_library, slices
 from effectlab.llm.recompression import hashes
@@ -37,17 +38,32 @@ BLOCK_TOKENS = 1 << 16
 ENCODED_CHARS = 1_500_000
 #: Distinct strings that a worker process remembers with their ids.
 KNOWN_PARTS = 3_000_000
-_INNER_SPACE = re.compile(r"\s \s").search
+#: Widths that need no packing, as integers of that size are the same bytes.
+_WHOLE_BYTES = {8: "u1", 16: "<u2", 32: "<u4"}
+_INNER_SPACE = re.compile(r"\s (?:\s|\Z)").search
+_DIVIDER = b"\0"
+_SPACE = "\u0120"  # stands for a space in byte-level vocabularies
+#: Kinds of ASCII characters: 1 letters, 2 digits, 3 signs, 4 white space. All others are 0.
+_KIND = np.zeros(256, np.uint8)
+_KIND[ord("!"):0x7F] = 3
+_KIND[[*b"0123456789"]] = 2
+_KIND[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = 1
+_KIND[[*b" \t\n\v\f\r"]] = 4
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
     """Ids as a little-endian stream of `width` bits each."""
+    if width in _WHOLE_BYTES:
+        return ids.astype(_WHOLE_BYTES[width]).tobytes()
     bits = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little", count=width)
     return np.packbits(bits.ravel(), bitorder="little").tobytes()
 
 
 def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
     """The ids from `start` to before `stop`, read from the bytes that hold them only."""
+    if width in _WHOLE_BYTES:
+        kind = np.dtype(_WHOLE_BYTES[width])
+        return np.frombuffer(packed, kind, stop - start, start * kind.itemsize).astype("<u4")
     first, skip = divmod(start * width, 8)
     data = np.frombuffer(packed, np.uint8)[first:(stop * width + 7) // 8]
     bits = np.unpackbits(data, bitorder="little")[skip:skip + (stop - start) * width]
@@ -90,16 +106,27 @@ class KnownParts:
             self.starts = np.cumsum(self.sizes) - self.sizes
 
 
+def _piece_ends(letters: np.ndarray) -> np.ndarray:
+    """Whether a byte-level vocabulary surely begins a new piece at each byte but the first.
+
+    It does after a letter or digit, when another kind of character follows, and at white space after a sign.
+    """
+    before, here = _KIND[letters[:-1]], _KIND[letters[1:]]
+    return ((before == 1) | (before == 2)) & (here != before) & (here > 0) | (before == 3) & (here == 4)
+
+
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """start, start + 1, ... up to its size, for each start."""
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizers file, remembering the ids of parts between spaces.
+    """Encodes texts with a tokenizers file, remembering the ids of words and signs.
 
     A byte-level vocabulary without a normaliser begins a new piece at every space, except
-    inside longer white space. The parts between spaces can therefore be encoded by themselves.
+    inside longer white space, and where words and numbers end. The parts between these places
+    can therefore be encoded by themselves. Texts that hold an added token or a zero character
+    are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -108,19 +135,39 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_part = isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and self.tokenizer.normalizer is None
+        if self.by_part:  # many parts are encoded at once, with dividers that leave no ids
+            self.divided = Tokenizer.from_str(self.tokenizer.to_str())
+            self.divided.pre_tokenizer = Sequence([Split(_DIVIDER.decode(), "removed"), self.tokenizer.pre_tokenizer])
+            tokens = self.tokenizer.get_vocab()  # every character of a token stands for a byte
+            self.bytes_of = np.zeros(max(tokens.values()) + 1, np.int64)
+            self.bytes_of[list(tokens.values())] = [len(t) for t in tokens]
+        self.not_in_parts = [_DIVIDER.decode(), *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         self.known = KnownParts(KNOWN_PARTS)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The same of words of ASCII letters, with or without a space before them."""
+        tokenize = self.tokenizer.model.tokenize
+        found = [[t.id for t in tokenize(w)] for w in b"\0".join(words).decode().replace(" ", _SPACE).split("\0")]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _encode_parts(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of parts, one part after the other, and how many each has."""
+        ids = np.array(self.divided.encode_batch_fast([_DIVIDER.join(parts).decode()], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum([len(p) for p in parts])) + 1
+        return ids, np.diff(ends, prepend=0)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        whole = [not self.by_part or _INNER_SPACE(t) is not None for t in texts]
+        whole = [not self.by_part or _INNER_SPACE(t) is not None or any(x in t for x in self.not_in_parts) for t in texts]
         data = [b"" if w else t.encode() for w, t in zip(whole, texts)]
         text_ends = np.cumsum([0, *map(len, data)])
         data = b"".join(data)
         letters = np.frombuffer(data, np.uint8)
         opens = np.append(letters == ord(" "), False)
+        opens[1:-1] |= _piece_ends(letters)
         opens[text_ends] = True
         starts = np.flatnonzero(opens[:-1])
         ends = np.append(starts[1:], len(letters))[:len(starts)]
@@ -128,8 +175,12 @@ class TextEncoder:
         at, known = self.known.find(names)
         if not known.all():
             new = first[~known]
-            found = self._encode([data[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
-            self.known.add(names[~known], np.concatenate(found), np.array([len(x) for x in found], np.int64))
+            parts = [data[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())]
+            # A word of ASCII letters is a single piece, which the vocabulary's model takes as it is.
+            words = np.array([p.removeprefix(b" ").isalpha() for p in parts], bool)
+            for chosen, encode in ((words, self._encode_words), (~words, self._encode_parts)):
+                if chosen.any():
+                    self.known.add(names[~known][chosen], *encode(list(compress(parts, chosen))))
             at, _ = self.known.find(names)
         self.known.uses[at] += np.bincount(part, minlength=len(names))
         sizes = self.known.sizes[at][part]

@@ -51,7 +51,7 @@ def test_pipeline_decodes_to_readable_text(spark):
 
 def test_packing_round_trip():
     rng = np.random.default_rng(0)
-    for width in (1, 5, 13, 16, 17, 32):
+    for width in (1, 5, 8, 13, 16, 17, 32):
         ids = rng.integers(0, 2**width, 999, dtype=np.uint64)
         packed = token_files.pack(ids, width)
         assert len(packed) == -(-999 * width // 8)
@@ -92,3 +92,14 @@ def test_forgotten_parts_are_encoded_again(monkeypatch):
         want = [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
         assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == want
     assert len(encoder.known.names) <= 20
+
+
+def test_words_are_remembered_without_their_signs():
+    encoder = token_files.TextEncoder(token_files.default_vocabulary())
+    # Made-up texts: the same words before many signs, and characters around which texts must not be cut.
+    texts = [f" bird{a} bird{b}\nbird 12{a}" for a in ",.;:!?" for b in ")]}>"]
+    texts += ["it's 3rd, we'll", "a \n", "b\n ", "c\n\n d\t\te", "x\0y, z", "x<|endoftext|>, y", "é, ñ.  ñ!", "''s'st", ""]
+    want = [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts[:24])] == want[:24]
+    assert len(encoder.known.names) <= 15
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts[24:])] == want[24:]
